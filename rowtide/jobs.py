@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide import spec
+from rowtide.functions import envelope as E
 from rowtide.operators import apply as A
 from rowtide.operators import decode as D
+from rowtide.operators import files as FL
 from rowtide.operators import history as H
+from rowtide.operators import monitoring as M
+from rowtide.operators import ordering as O
+from rowtide.operators import publish as P
+from rowtide.operators import quality as Q
+from rowtide.operators import runs as R
 from rowtide.sources.change_files import read_change_files, scan_change_files
 from rowtide.sources.change_log import read_change_log, scan_change_log
 from rowtide.tables import table
@@ -122,3 +129,295 @@ def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One net change per touched key."""
     return H.net_changes(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+def apply_inserts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table after only the creates, inserted rows flagged."""
+    return A.apply_inserts(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+def apply_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table after only the updates, updated rows flagged."""
+    return A.apply_updates(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+def apply_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table after only the deletes."""
+    return A.apply_deletes(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+def apply_in_event_time_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table with each key's events applied in event-time order."""
+    return A.apply_in_event_time_order(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+def bulk_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table after minute batches, each key's batch events in event-time order."""
+    return A.bulk_apply(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+STATE_AS_OF = "2026-03-15 00:00:00"
+
+
+def state_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_OF) -> DataFrame:
+    """The user table as it stood at an append-time moment (UTC)."""
+    return A.state_as_of(snapshot(spark, tables_dir), log_changes(spark, tables_dir), as_of)
+
+
+def row_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version history of every user row."""
+    return H.row_versions(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+def daily_live_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live rows and effective changes per day of append time."""
+    days = log_records(spark, tables_dir).select(F.to_date("log_ts").alias("day"))
+    return H.daily_live_rows(snapshot(spark, tables_dir), log_changes(spark, tables_dir), days)
+
+
+def user_lifecycles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each touched user's effective changes, ignored events and live periods."""
+    return H.user_lifecycles(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+def snapshot_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows added, removed or changed by the whole log."""
+    old = snapshot(spark, tables_dir)
+    return H.snapshot_diff(old, A.apply_changes(old, log_changes(spark, tables_dir)))
+
+
+def orphan_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Updates and deletes that found no live row."""
+    return H.orphan_changes(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+def duplicate_creates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Creates rejected because the key was live."""
+    return H.duplicate_creates(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+
+
+# ---- order and batches -------------------------------------------------------
+
+
+
+def key_ordered_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyed event's place among its key's events by arrival."""
+    return O.key_ordered(log_events(spark, tables_dir))
+
+
+def order_by_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid events ranked by arrival and by event time within their key."""
+    return O.order_by_event_time(D.valid_events(log_events(spark, tables_dir)))
+
+
+def split_single_multi_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid events split by whether their key has one or several events in the batch."""
+    return O.split_single_multi(D.valid_events(log_events(spark, tables_dir)))
+
+
+def audit_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events older than an earlier event of their key within the batch."""
+    return O.audit_order(D.valid_events(log_events(spark, tables_dir)))
+
+
+def audit_out_of_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events older than an earlier event of their key anywhere in the log."""
+    return O.audit_out_of_order(D.valid_events(log_events(spark, tables_dir)))
+
+
+def late_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events behind the stream's 5-second watermark (still applied)."""
+    return O.late_events(D.valid_events(log_events(spark, tables_dir)))
+
+
+def stream_op_counts_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final per-minute op counts of on-time valid events."""
+    return O.op_counts_per_minute(D.valid_events(log_events(spark, tables_dir)))
+
+
+# ---- bad data ---------------------------------------------------------------
+
+
+def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "user_profiles")
+
+
+def enrich_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid events with their profile attributes, misses marked."""
+    return Q.enrich_lookup(D.valid_events(log_events(spark, tables_dir)), profiles(spark, tables_dir))
+
+
+def dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that failed decoding, validation or enrichment."""
+    return Q.dead_letter(log_events(spark, tables_dir), profiles(spark, tables_dir))
+
+
+def quarantine_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events blocked behind an earlier failure of their key in the batch."""
+    return Q.quarantine_keys(log_events(spark, tables_dir), profiles(spark, tables_dir))
+
+
+def enrich_with_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table after applying only events that neither failed nor were blocked."""
+    ok = Q.passing(log_events(spark, tables_dir), profiles(spark, tables_dir))
+    return A.apply_changes(snapshot(spark, tables_dir), A.change_rows(ok))
+
+
+def lookup_miss_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rate of profile-lookup misses."""
+    return Q.lookup_miss_report(D.valid_events(log_events(spark, tables_dir)), profiles(spark, tables_dir))
+
+
+def case_colliding_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that differ only in case or surrounding white space."""
+    return Q.case_colliding_keys(log_events(spark, tables_dir), snapshot(spark, tables_dir))
+
+
+def redelivered_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads written to the topic at more than one offset."""
+    return Q.redelivered_records(log_records(spark, tables_dir))
+
+
+# ---- monitoring --------------------------------------------------------------
+
+
+def batch_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute counts of records, outcomes, ops and keys."""
+    return M.batch_metrics(log_events(spark, tables_dir))
+
+
+def partition_skew_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How records spread over topic partitions."""
+    return M.partition_skew(log_records(spark, tables_dir))
+
+
+def hot_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keys with the most valid events."""
+    return M.hot_keys(D.valid_events(log_events(spark, tables_dir)))
+
+
+def approx_distinct_users_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users with valid changes per hour."""
+    return M.approx_distinct_users_hourly(D.valid_events(log_events(spark, tables_dir)))
+
+
+def approx_delivery_lag_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated delivery-lag percentiles per partition."""
+    return M.approx_delivery_lag_quantiles(D.valid_events(log_events(spark, tables_dir)))
+
+
+def approx_heavy_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys holding at least 1% of valid changes."""
+    return M.approx_heavy_keys(D.valid_events(log_events(spark, tables_dir)))
+
+
+def delivery_lag_by_partition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact delivery lag per partition."""
+    return M.delivery_lag_by_partition(D.valid_events(log_events(spark, tables_dir)))
+
+
+# ---- run metrics and the ledger -----------------------------------------------
+
+
+def batch_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "batch_runs")
+
+
+def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "commit_ledger")
+
+
+def metrics_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history row per batch of every apply run, the final attempt winning."""
+    return R.metrics_history(batch_runs(spark, tables_dir))
+
+
+def failed_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches that failed at least once."""
+    return R.failed_batches(batch_runs(spark, tables_dir))
+
+
+def retry_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retries and durations per apply query."""
+    return R.retry_summary(batch_runs(spark, tables_dir))
+
+
+def metrics_history_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trend of the logged batch metrics per query."""
+    return R.metrics_history_daily(batch_runs(spark, tables_dir))
+
+
+def ledger_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches committed more than once."""
+    return R.ledger_duplicates(ledger(spark, tables_dir))
+
+
+def uncommitted_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute batches of the log that the ledger does not hold."""
+    return R.uncommitted_batches(log_records(spark, tables_dir), ledger(spark, tables_dir))
+
+
+def resume_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after applying only the batches the ledger does not hold."""
+    changes = log_changes(spark, tables_dir).withColumn("batch_id", E.batch_of(F.col("log_ts")))
+    todo = changes.join(R.committed_batches(ledger(spark, tables_dir)), "batch_id", "left_anti")
+    return A.apply_changes(snapshot(spark, tables_dir), todo)
+
+
+# ---- landing files and publishing ---------------------------------------------
+
+
+def file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_change_files(spark, _path(tables_dir, "change_files"))
+
+
+def kept_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_change_files(file_lines(spark, tables_dir))
+
+
+def file_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.decode_events(kept_file_lines(spark, tables_dir), value="line")
+
+
+def file_line_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, lines ready to apply and lines failed, by reason."""
+    return FL.file_line_errors(file_events(spark, tables_dir))
+
+
+def resent_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files that repeat another file's whole content."""
+    return FL.resent_files(file_lines(spark, tables_dir))
+
+
+def batch_apply_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table after applying every landing file in file and line order."""
+    changes = A.change_rows(D.valid_events(file_events(spark, tables_dir)))
+    return A.apply_changes(snapshot(spark, tables_dir), changes)
+
+
+def route_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic partition of every key seen in the log."""
+    return P.route_by_key(log_events(spark, tables_dir))
+
+
+def published_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.publish_records(kept_file_lines(spark, tables_dir))
+
+
+def delivery_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition, what publishing the landing files wrote."""
+    return P.delivery_report(published_records(spark, tables_dir))
+
+
+def publish_in_time_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published records with their place in event-time order within their key."""
+    return P.publish_in_time_order(published_records(spark, tables_dir))
+
+
+def stage_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the staging table holds after the last batch: that batch's enriched valid events."""
+    valid = O.with_batch(D.valid_events(log_events(spark, tables_dir)))
+    last = valid.agg(F.max("batch_id").alias("batch_id"))
+    return valid.join(F.broadcast(last), "batch_id").select(
+        "batch_id", "arrival", "user_id", "op", "name", E.tag(F.col("user_id")).alias("enriched_data"), "event_ts"
+    )

@@ -40,7 +40,7 @@ from rowtide.plans.sequence import with_sequence
 ARRIVAL = ("arrival",)
 SNAPSHOT_OP = "s"  # marks a starting-table row fed into the scan as the key's first event
 
-C, U, D = F.lit(spec.OP_CREATE), F.lit(spec.OP_UPDATE), F.lit(spec.OP_DELETE)
+C, U, D = spec.OP_CREATE, spec.OP_UPDATE, spec.OP_DELETE
 
 
 class ConflictError(ValueError):
@@ -48,14 +48,15 @@ class ConflictError(ValueError):
 
 
 def change_rows(valid: DataFrame) -> DataFrame:
-    """Valid events reduced to what the apply needs, times in milliseconds."""
+    """Valid events reduced to what the apply needs; image times become timestamps."""
+    log_ts = F.col("log_ts") if "log_ts" in valid.columns else F.lit(None).cast("timestamp").alias("log_ts")
     return valid.select(
         "arrival",
         "user_id",
         "op",
         "name",
         "event_ts",
-        "log_ts",
+        log_ts,
         E.tag(F.col("user_id")).alias("enriched_data"),
         E.millis_to_timestamp(F.coalesce("created_ms", "event_ts")).alias("created_at"),
         E.millis_to_timestamp(F.coalesce("modified_ms", "event_ts")).alias("modified_at"),
@@ -283,6 +284,90 @@ def second_pass(
     return out.drop("_mark_first")
 
 
+def apply_inserts(snapshot: DataFrame, changes: DataFrame, on_conflict: str = "ignore") -> DataFrame:
+    """The table after only the creates: each key's first create inserts unless the key exists.
+
+    Output: every starting row plus the inserted rows, with ``inserted``. The
+    first create per key is found by aggregation (map-side combined), so a hot
+    key costs one row per task in the shuffle. With ``on_conflict='fail'`` a
+    conflicting create raises ``ConflictError``; ``insert_conflicts`` lists them.
+    """
+    creates = changes.where(F.col("op") == C)
+    first = creates.groupBy("user_id").agg(
+        F.min(F.struct("arrival", "name", "enriched_data", "created_at", "modified_at")).alias("f")
+    )
+    fresh = first.join(snapshot.select("user_id"), "user_id", "left_anti")
+    if on_conflict == "fail":
+        hit = insert_conflicts(snapshot, changes).limit(1).collect()
+        if hit:
+            raise ConflictError(f"create on existing key {hit[0]['user_id']!r}")
+    new_rows = fresh.select(
+        "user_id", "f.name", "f.enriched_data",
+        F.col("f.created_at").alias("created_timestamp"), F.col("f.modified_at").alias("last_modified_timestamp"),
+        F.lit(True).alias("inserted"),
+    )
+    return snapshot.select(*spec.TARGET_COLUMNS, F.lit(False).alias("inserted")).unionByName(new_rows)
+
+
+def insert_conflicts(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Creates that the table rejects: on a starting key, or after an earlier create of the key."""
+    creates = changes.where(F.col("op") == C).select("arrival", "user_id", "name")
+    first = creates.groupBy("user_id").agg(F.min("arrival").alias("_first"))
+    s = snapshot.select("user_id", F.lit(True).alias("_existing"))
+    j = creates.join(first, "user_id").join(s, "user_id", "left")
+    return j.where(F.col("_existing").isNotNull() | (F.col("arrival") > F.col("_first"))).select(
+        "arrival", "user_id", "name"
+    )
+
+
+def apply_updates(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after only the updates: the last update of each existing key wins; creation time stays."""
+    last = changes.where(F.col("op") == U).groupBy("user_id").agg(
+        F.max(F.struct("arrival", "name", "modified_at")).alias("l")
+    )
+    j = snapshot.select(*spec.TARGET_COLUMNS).join(last, "user_id", "left")
+    hit = F.col("l").isNotNull()
+    return j.select(
+        "user_id",
+        F.when(hit, F.col("l.name")).otherwise(F.col("name")).alias("name"),
+        F.when(hit, E.tag(F.col("user_id"))).otherwise(F.col("enriched_data")).alias("enriched_data"),
+        "created_timestamp",
+        F.when(hit, F.col("l.modified_at")).otherwise(F.col("last_modified_timestamp")).alias("last_modified_timestamp"),
+        hit.alias("updated"),
+    )
+
+
+def apply_deletes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after only the deletes: rows whose key has a valid delete are removed."""
+    gone = changes.where(F.col("op") == D).select("user_id").distinct()
+    return snapshot.select(*spec.TARGET_COLUMNS).join(gone, "user_id", "left_anti")
+
+
+BATCH_TIME_ORDER = ("batch_id", "event_ts", "arrival")
+EVENT_TIME_ORDER = ("event_ts", "arrival")
+
+
+def apply_in_event_time_order(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply with each key's events ordered by event time (ties by arrival) over the whole log."""
+    return apply_changes(snapshot, changes, order=EVENT_TIME_ORDER)
+
+
+def bulk_apply(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply batch after batch (``batch_id`` order), each key's events in a batch by event time.
+
+    Keys with one event in a batch and keys with several are handled by the
+    same ordered scan; the split matters only for how a store is written.
+    """
+    if "batch_id" not in changes.columns:
+        changes = changes.withColumn("batch_id", E.batch_of(F.col("log_ts")))
+    return apply_changes(snapshot, changes, order=BATCH_TIME_ORDER)
+
+
+def state_as_of(snapshot: DataFrame, changes: DataFrame, as_of) -> DataFrame:
+    """The table as it stood at append time ``as_of``: only events appended before it apply."""
+    return apply_changes(snapshot, changes.where(F.col("log_ts") < F.lit(as_of).cast("timestamp")))
+
+
 __all__ = [
     "apply_changes",
     "change_rows",

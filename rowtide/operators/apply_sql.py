@@ -5,7 +5,7 @@
 with ``live_before`` and ``took`` (took effect) under the table's rules.
 """
 
-from rowtide.operators.decode_sql import LOG_EVENTS
+from rowtide.operators.decode_sql import FILE_EVENTS, LOG_EVENTS
 
 EFFECTS_CTE = """
 , chg AS (
@@ -46,8 +46,9 @@ EFFECTS_CTE = """
 """
 
 
-def _effects(order="arrival", order_extra="0 AS o1, 0 AS o2", mark_extra="0 AS o1, 0 AS o2", where=""):
-    return LOG_EVENTS + EFFECTS_CTE.format(
+def _effects(order="arrival", order_extra="0 AS o1, 0 AS o2", mark_extra="0 AS o1, 0 AS o2", where="",
+             events=LOG_EVENTS):
+    return events + EFFECTS_CTE.format(
         order=order, order_tuple="(" + order + ")" if "," in order else order,
         order_extra=order_extra, mark_extra=mark_extra, where=where,
     )
@@ -207,3 +208,15 @@ SELECT user_id, CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed'
        CASE WHEN in_old AND in_new THEN diff ELSE []::VARCHAR[] END AS changed_columns
 FROM j WHERE NOT in_old OR NOT in_new OR len(diff) > 0
 """
+
+BATCH_APPLY_FILES = _effects(events=FILE_EVENTS.replace(
+    "SELECT s.*, d.op", "SELECT s.*, NULL::TIMESTAMPTZ AS log_ts, d.op")) + FINAL_TABLE
+
+ENRICH_WITH_DEAD_LETTERS = _effects(where="""
+  AND user_id IN (SELECT user_id FROM user_profiles)
+  AND NOT EXISTS (
+    SELECT 1 FROM ev f LEFT JOIN user_profiles p ON p.user_id = f.user_id
+    WHERE f.user_id = ev.user_id
+      AND CAST(floor(epoch_us(f.log_ts) / 60000000) AS BIGINT) = CAST(floor(epoch_us(ev.log_ts) / 60000000) AS BIGINT)
+      AND f.arrival < ev.arrival AND (f.error_reason IS NOT NULL OR p.user_id IS NULL))
+""") + FINAL_TABLE

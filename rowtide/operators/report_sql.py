@@ -268,3 +268,41 @@ SELECT p.log_partition, count(*) AS records, min(log_offset) AS first_offset, ma
        (SELECT arg_min(record_key, (-n, record_key)) FROM kc WHERE kc.log_partition = p.log_partition) AS top_key
 FROM published p GROUP BY p.log_partition
 """
+
+ROUTE_BY_KEY = LOG_EVENTS + """
+, keys AS (SELECT DISTINCT user_id FROM ev WHERE user_id IS NOT NULL)
+, units AS (
+  SELECT user_id, list_reduce(
+      list_prepend(0::BIGINT, flatten(list_transform(string_split(user_id, ''), lambda ch:
+        CASE WHEN unicode(ch) < 65536 THEN [unicode(ch)::BIGINT]
+             ELSE [(55296 + ((unicode(ch) - 65536) >> 10))::BIGINT, (56320 + ((unicode(ch) - 65536) & 1023))::BIGINT] END))),
+      lambda h, u: (h * 31 + u) % 4294967296) AS h
+  FROM keys WHERE user_id <> ''
+)
+, signed AS (
+  SELECT k.user_id, CASE WHEN coalesce(u.h, 0) >= 2147483648 THEN coalesce(u.h, 0) - 4294967296 ELSE coalesce(u.h, 0) END AS s
+  FROM keys k LEFT JOIN units u USING (user_id)
+)
+SELECT user_id, CAST(s AS INTEGER) AS java_hash, CAST(abs(s) % 12 AS INTEGER) AS log_partition FROM signed
+"""
+
+PUBLISH_IN_TIME_ORDER = PUBLISHED_CTE + """
+, t AS (
+  SELECT p.*, CASE
+      WHEN json_type(CAST(value AS JSON), '$.timestamp') IN ('UBIGINT', 'BIGINT')
+        THEN TRY_CAST(json_extract(CAST(value AS JSON), '$.timestamp') AS BIGINT)
+      WHEN json_type(CAST(value AS JSON), '$.timestamp') = 'VARCHAR' THEN CASE
+        WHEN regexp_full_match(json_extract_string(value, '$.timestamp'), '[0-9]+')
+          THEN TRY_CAST(json_extract_string(value, '$.timestamp') AS BIGINT)
+        WHEN regexp_full_match(json_extract_string(value, '$.timestamp'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+          THEN epoch_us(try_strptime(json_extract_string(value, '$.timestamp'), '%Y-%m-%dT%H:%M:%SZ')) // 1000
+        WHEN regexp_full_match(json_extract_string(value, '$.timestamp'), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}Z')
+          THEN epoch_us(try_strptime(json_extract_string(value, '$.timestamp'), '%Y-%m-%dT%H:%M:%S.%gZ')) // 1000
+      END
+    END AS event_ts
+  FROM published p
+)
+SELECT file_path, line_no, record_key, log_partition, event_ts,
+       row_number() OVER (PARTITION BY record_key ORDER BY event_ts NULLS LAST, arrival) AS key_position
+FROM t
+"""

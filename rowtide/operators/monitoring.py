@@ -66,11 +66,18 @@ def hot_keys(valid: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_users_hourly(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per hour of append time: exact valid events and a HyperLogLog++ estimate of distinct users."""
+def approx_distinct_users_hourly(valid: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per hour of append time: exact valid events and an HLL sketch estimate of distinct users.
+
+    The DataSketches HLL sketch keeps small sets as exact coupon lists and
+    switches to 2^lg_k registers (about 0.8% relative error at lg_k=14) only
+    when an hour has many users; sketches merge map-side, so each task ships
+    one sketch per hour.
+    """
     h = valid.withColumn("hour", F.date_trunc("hour", "log_ts"))
     return h.groupBy("hour").agg(
-        F.count(_one()).alias("events"), F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users")
+        F.count(_one()).alias("events"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_users"),
     )
 
 

@@ -421,3 +421,47 @@ def stage_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.join(F.broadcast(last), "batch_id").select(
         "batch_id", "arrival", "user_id", "op", "name", E.tag(F.col("user_id")).alias("enriched_data"), "event_ts"
     )
+
+
+# ---- streaming ----------------------------------------------------------------
+
+from rowtide.session import new_work_dir
+from rowtide.sinks.table_store import TableStore
+from rowtide.streaming import apply_stream as S
+
+
+def _drain_log_into_store(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:
+    """Run the streaming apply over the stored log until drained; return its store."""
+    work = new_work_dir(spark, purpose)
+    store = TableStore(spark, f"{work}/store", snapshot(spark, tables_dir))
+    schema = read_change_log(spark, _path(tables_dir, "change_log")).schema
+    stream = S.read_log_stream(spark, tables_dir, schema, file_glob="change_log.parquet")
+    q = S.stream_apply(stream, store, f"{work}/checkpoint", trigger={"availableNow": True})
+    q.awaitTermination()
+    return store
+
+
+def stream_apply_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table once the change stream is drained, one committed version per batch."""
+    return _drain_log_into_store(spark, tables_dir, "stream-apply").current().select(*TARGET)
+
+
+def stream_batch_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics rows the streaming apply wrote, one per micro-batch."""
+    return _drain_log_into_store(spark, tables_dir, "stream-metrics").metrics()
+
+
+def commit_once_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commit ledger of a drained streaming apply: each batch recorded once, with its version."""
+    return _drain_log_into_store(spark, tables_dir, "stream-ledger").ledger()
+
+
+def stream_dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid records written by the streaming dead-letter query, once each."""
+    work = new_work_dir(spark, "stream-dead-letter")
+    store = TableStore(spark, f"{work}/store", snapshot(spark, tables_dir))
+    schema = read_change_log(spark, _path(tables_dir, "change_log")).schema
+    stream = S.read_log_stream(spark, tables_dir, schema, file_glob="change_log.parquet")
+    S.dead_letter_stream(stream, store, f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    errors = store.errors(S.ERRORS_SCHEMA)
+    return errors.select(*S.ERROR_COLUMNS)

@@ -181,3 +181,7 @@ FILE_LINE_ERRORS = FILE_EVENTS + """
 SELECT file_path, coalesce(error_reason, 'valid') AS outcome, count(*) AS lines, min(line_no) AS first_line
 FROM ev GROUP BY ALL
 """
+
+STREAM_DEAD_LETTER = LOG_EVENTS + """
+SELECT log_partition, log_offset, log_ts, error_reason, value FROM ev WHERE error_reason IS NOT NULL
+"""

@@ -465,3 +465,20 @@ def stream_dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     S.dead_letter_stream(stream, store, f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     errors = store.errors(S.ERRORS_SCHEMA)
     return errors.select(*S.ERROR_COLUMNS)
+
+
+def jdbc_apply_batch_job(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """The database table after applying the change log as one batch, read back.
+
+    With no ``url`` the table lives in an embedded in-memory Derby database
+    inside this Spark application (no server, no port).
+    """
+    from rowtide.sinks.jdbc import JdbcTarget
+
+    if url is None:
+        import uuid
+        url = f"jdbc:derby:memory:rowtide_{uuid.uuid4().hex[:10]};create=true"
+    target = JdbcTarget(spark, url, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    target.load(snapshot(spark, tables_dir))
+    target.apply_batch(log_changes(spark, tables_dir), "batch-job", 0)
+    return target.read().select(*TARGET)

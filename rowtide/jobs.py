@@ -482,3 +482,34 @@ def jdbc_apply_batch_job(spark: SparkSession, tables_dir: str, url: str | None =
     target.load(snapshot(spark, tables_dir))
     target.apply_batch(log_changes(spark, tables_dir), "batch-job", 0)
     return target.read().select(*TARGET)
+
+
+def publish_change_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the landing lines to a topic folder, with rejects and a delivery report; return the records.
+
+    The topic, rejects and delivery report are written under a new folder in
+    the checkpoint root; the records are read back from the written topic.
+    """
+    from rowtide.sinks.topic import read_topic_folder, write_topic
+
+    work = new_work_dir(spark, "publish")
+    lines = kept_file_lines(spark, tables_dir)
+    records = P.publish_records(lines)
+    write_topic(records, path=f"{work}/topic")
+    P.rejected_lines(lines).write.parquet(f"{work}/rejects")
+    written = read_topic_folder(spark, f"{work}/topic")
+    written.select("record_key", "log_partition", "log_offset").write.parquet(f"{work}/delivery")
+    return written
+
+
+def staged_bulk_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every batch's enriched events (one staging partition per batch), set aside invalid ones,
+    and apply the staged events batch by batch in event-time order."""
+    work = new_work_dir(spark, "staged-bulk")
+    events = O.with_batch(log_events(spark, tables_dir))
+    D.quarantine_rows(events).write.parquet(f"{work}/errors")
+    staged = A.change_rows(D.valid_events(events)).withColumn("batch_id", E.batch_of(F.col("log_ts")))
+    staged.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
+        f"{work}/staging"
+    )
+    return A.bulk_apply(snapshot(spark, tables_dir), spark.read.parquet(f"{work}/staging"))

@@ -306,3 +306,7 @@ SELECT file_path, line_no, record_key, log_partition, event_ts,
        row_number() OVER (PARTITION BY record_key ORDER BY event_ts NULLS LAST, arrival) AS key_position
 FROM t
 """
+
+PUBLISH_CHANGE_FILES = PUBLISHED_CTE + """
+SELECT file_path, line_no, record_key, value, log_partition, log_offset FROM published
+"""

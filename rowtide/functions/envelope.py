@@ -90,6 +90,66 @@ def event_ts(v: Column) -> Column:
     )
 
 
+def with_envelope_fields(df, value: str = "value"):
+    """Add the envelope's fields as plain columns, reading each from the parsed payload once.
+
+    Added: ``_v`` (the payload as VARIANT, null unless one JSON object),
+    ``op``, ``key_source``, ``user_id``, ``name``, ``created_ms``,
+    ``modified_ms``, ``ts_form`` and ``event_ts``. The work is split over
+    several projections so that no field is extracted twice per row.
+    """
+    step1 = df.withColumn("_v", parse(F.col(value)))
+    v = F.col("_v")
+    step2 = step1.select(
+        "*",
+        image(v, "after").alias("_after"),
+        image(v, "before").alias("_before"),
+        json_type(v, "$.op").alias("_op_kind"),
+        F.try_variant_get(v, "$.op", "string").alias("_op_text"),
+        json_type(v, "$.timestamp").alias("_ts_kind"),
+        F.try_variant_get(v, "$.timestamp", "string").alias("_ts_text"),
+        F.try_variant_get(v, "$.timestamp", "bigint").alias("_ts_num"),
+    )
+    text = F.col("_ts_text")
+    step3 = step2.select(
+        "*",
+        F.when(text.rlike(ISO_SECONDS), F.unix_millis(F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))))
+        .when(text.rlike(ISO_MILLIS), F.unix_millis(F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))))
+        .alias("_iso_ms"),
+    )
+    kind = F.col("_ts_kind")
+    is_string = kind == "STRING"
+    form = (
+        F.when(v.isNull(), F.lit(None))
+        .when(kind.isNull() | (kind == "VOID"), F.lit("missing"))
+        .when(kind.isin(*INTEGER_TYPES) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit("number"))
+        .when(is_string & text.rlike(DIGITS), F.lit("digits"))
+        .when(is_string & F.col("_iso_ms").isNotNull(), F.lit("iso"))
+        .otherwise(F.lit("other"))
+    )
+    after, before = F.col("_after"), F.col("_before")
+    step4 = step3.select(
+        "*",
+        form.alias("ts_form"),
+        F.when(after.isNotNull(), after).otherwise(before).alias("_img"),
+        F.when(v.isNull(), F.lit(None)).when(after.isNotNull(), F.lit("after"))
+        .when(before.isNotNull(), F.lit("before")).otherwise(F.lit("none")).alias("key_source"),
+        F.when(F.col("_op_kind") == "STRING", F.col("_op_text")).alias("op"),
+    )
+    form_c, img = F.col("ts_form"), F.col("_img")
+    step5 = step4.select(
+        "*",
+        img.getField("userId").alias("user_id"),
+        img.getField("name").alias("name"),
+        img.getField("createdTimestamp").alias("created_ms"),
+        img.getField("lastModifiedTimestamp").alias("modified_ms"),
+        F.when(form_c == "number", F.col("_ts_num"))
+        .when(form_c == "digits", text.try_cast("bigint"))
+        .when(form_c == "iso", F.col("_iso_ms")).alias("event_ts"),
+    )
+    return step5.drop("_op_kind", "_op_text", "_ts_kind", "_ts_text", "_ts_num", "_iso_ms", "_img")
+
+
 def error_reason(value_obj: Column, op_col: Column, user_id: Column, name: Column, ts: Column) -> Column:
     """First failing rule: malformed, unknown_op, no_key, bad_timestamp, constraint; else null."""
     writes_row = op_col.isin(spec.OP_CREATE, spec.OP_UPDATE)

@@ -38,7 +38,8 @@ def log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.decode_events(log_records(spark, tables_dir))
+    records = read_change_log(spark, _path(tables_dir, "change_log"))
+    return scan_change_log(records, prepare=D.decode_events)
 
 
 def log_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,12 +76,12 @@ def decode_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event time of every decodable record, with the form it was given in."""
-    return D.normalize_event_time(log_records(spark, tables_dir))
+    return D.normalize_event_time(log_events(spark, tables_dir))
 
 
 def extract_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user key of every decodable record and the image it came from."""
-    return D.extract_key(log_records(spark, tables_dir))
+    return D.extract_key(log_events(spark, tables_dir))
 
 
 def flatten_image_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,7 +377,8 @@ def kept_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.decode_events(kept_file_lines(spark, tables_dir), value="line")
+    lines = file_lines(spark, tables_dir)
+    return scan_change_files(lines, prepare=lambda df: D.decode_events(df, value="line"))
 
 
 def file_line_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,29 +26,13 @@ def decode_events(records: DataFrame, value: str = "value") -> DataFrame:
     """Add the decoded fields of the ``value`` payload to every record.
 
     Added columns: op, user_id, name, created_ms, modified_ms, event_ts,
-    error_reason, and key_source (after / before / none, null when the payload
-    is not a JSON object). The payload is parsed once per row.
+    error_reason, key_source (after / before / none; null when the payload is
+    not one JSON object) and ts_form. The payload is parsed once per row and
+    each field read from it once.
     """
-    parsed = records.withColumn("_v", E.parse(F.col(value)))
-    v = F.col("_v")
-    with_image = parsed.withColumn("_img", E.chosen_image(v)).withColumn("_op", E.op(v)).withColumn(
-        "_ts", E.event_ts(v)
-    )
-    img = F.col("_img")
-    out = (
-        with_image.withColumn("op", F.col("_op"))
-        .withColumn("user_id", img.getField("userId"))
-        .withColumn("name", img.getField("name"))
-        .withColumn("created_ms", img.getField("createdTimestamp"))
-        .withColumn("modified_ms", img.getField("lastModifiedTimestamp"))
-        .withColumn("event_ts", F.col("_ts"))
-        .withColumn("key_source", E.key_source(v))
-    )
-    out = out.withColumn(
-        "error_reason",
-        E.error_reason(v, F.col("op"), F.col("user_id"), F.col("name"), F.col("event_ts")),
-    )
-    return out.drop("_img", "_op", "_ts")
+    fields = E.with_envelope_fields(records, value)
+    reason = E.error_reason(F.col("_v"), F.col("op"), F.col("user_id"), F.col("name"), F.col("event_ts"))
+    return fields.withColumn("error_reason", reason).drop("_v", "_after", "_before")
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -61,29 +45,22 @@ def parsed_objects(records: DataFrame, value: str = "value") -> DataFrame:
     return records.withColumn("_v", E.parse(F.col(value))).where(F.col("_v").isNotNull())
 
 
-def normalize_event_time(records: DataFrame) -> DataFrame:
+def normalize_event_time(events: DataFrame) -> DataFrame:
     """One event time per decodable record: its form, epoch ms and timestamp."""
-    objs = parsed_objects(records)
-    v = F.col("_v")
-    out = objs.select("arrival", E.ts_form(v).alias("ts_form"), E.event_ts(v).alias("event_ts"))
-    return out.withColumn("event_time", E.millis_to_timestamp(F.col("event_ts")))
+    objs = events.where(F.col("ts_form").isNotNull())
+    return objs.select(
+        "arrival", "ts_form", "event_ts", E.millis_to_timestamp(F.col("event_ts")).alias("event_time")
+    )
 
 
-def extract_key(records: DataFrame) -> DataFrame:
+def extract_key(events: DataFrame) -> DataFrame:
     """The user key of every decodable record, where it came from, and whether the record key agrees."""
-    objs = parsed_objects(records)
-    v = F.col("_v")
-    out = objs.select(
-        "arrival",
-        "record_key",
-        E.chosen_image(v).getField("userId").alias("user_id"),
-        E.key_source(v).alias("key_source"),
-    )
+    objs = events.where(F.col("key_source").isNotNull())
     agrees = F.when(
         F.col("record_key").isNotNull() & F.col("user_id").isNotNull(),
         F.col("record_key") == F.col("user_id"),
     )
-    return out.select("arrival", "user_id", "key_source", agrees.alias("matches_record_key"))
+    return objs.select("arrival", "user_id", "key_source", agrees.alias("matches_record_key"))
 
 
 def flatten_image(events: DataFrame) -> DataFrame:

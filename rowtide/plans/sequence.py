@@ -10,7 +10,7 @@ there are shuffle partitions, so broadcasting it is always cheap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -25,20 +25,27 @@ def with_sequence(
     name: str,
     partitions: int | None = None,
     distinct: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of each row by ``order``, unique and gapless.
 
     ``order`` must be a total order (no two rows equal on it). With
     ``distinct=True`` rows equal on ``order`` are taken to be copies and kept
     once; the range partitioning already groups them, so this adds no shuffle.
+    ``prepare`` is a narrow transform (a decode, say) applied to the distinct
+    rows before they are kept: its result is computed once per row, and later
+    filters on its columns read the kept rows instead of recomputing it.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order)
     if distinct:
         ranged = ranged.dropDuplicates(list(order))
+    ranged = ranged.sortWithinPartitions(*order)
+    if prepare is not None:
+        ranged = prepare(ranged)
     tagged = (
-        ranged.sortWithinPartitions(*order)
+        ranged
         .withColumn("_seq_part", F.spark_partition_id())
         .withColumn(
             "_seq_row",

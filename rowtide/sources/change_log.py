@@ -45,13 +45,14 @@ def topic_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def scan_change_log(records: DataFrame) -> DataFrame:
+def scan_change_log(records: DataFrame, prepare=None) -> DataFrame:
     """Each distinct record once, with ``arrival``: its 1-based rank in append order.
 
     Copies of a record are equal on ``(log_partition, log_offset)`` and hence on
     ``log_ts``, so one range shuffle on the arrival order both removes them and
-    numbers the records.
+    numbers the records. ``prepare`` (a decode, say) runs once per distinct
+    record before the rows are kept.
     """
     return with_sequence(
-        records.select(*RECORD_COLUMNS), ARRIVAL_ORDER, "arrival", distinct=True
+        records.select(*RECORD_COLUMNS), ARRIVAL_ORDER, "arrival", distinct=True, prepare=prepare
     )

@@ -49,7 +49,9 @@ def lines_of(files: DataFrame, file_name=None) -> DataFrame:
 
 
 def file_events(files: DataFrame, file_name=None) -> DataFrame:
-    return D.decode_events(lines_of(files, file_name), value="line")
+    if file_name is not None:
+        files = files.withColumn("file_path", file_name(F.col("file_path")))
+    return scan_change_files(split_lines(files), prepare=lambda df: D.decode_events(df, value="line"))
 
 
 def apply_files_stream(files: DataFrame, store: TableStore, checkpoint: str, trigger: dict | None = None,

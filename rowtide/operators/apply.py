@@ -30,6 +30,7 @@ from rowtide.functions import envelope as E
 from rowtide.plans.keyed_scan import (
     DEFAULT_CHUNK_ROWS,
     DEFAULT_HOT_ROWS,
+    find_hot_keys,
     keyed_scan,
     last_before,
     next_after,
@@ -224,6 +225,18 @@ def effects(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     keep_marks: bool = False,
 ) -> DataFrame:
+    return effects_and_hot_keys(snapshot, changes, order, seq, hot_rows, chunk_rows, keep_marks)[0]
+
+
+def effects_and_hot_keys(
+    snapshot: DataFrame,
+    changes: DataFrame,
+    order: Sequence[str] = ARRIVAL,
+    seq: str | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    keep_marks: bool = False,
+):
     """Every change with the key's state around it.
 
     Added columns: ``started_live`` (key in the starting table),
@@ -245,13 +258,14 @@ def effects(
     elif seq is None:
         both = with_sequence(both, ["user_id", *scan_order], "_order_seq")
         seq = "_order_seq"
+    hot = find_hot_keys(both, ["user_id"], hot_rows)
     scanned = keyed_scan(
         both, ["user_id"], scan_order, seq,
         [
             last_before("last_cd", F.when(F.col("op").isin(spec.OP_CREATE, spec.OP_DELETE, SNAPSHOT_OP), F.col("op"))),
             last_before("_started", F.when(F.col("_is_mark") == 1, F.lit(True))),
         ],
-        hot_rows=hot_rows, chunk_rows=chunk_rows,
+        chunk_rows=chunk_rows, hot_keys=hot,
     )
     live_before = F.coalesce(F.col("last_cd").isin(spec.OP_CREATE, SNAPSHOT_OP), F.lit(False))
     out = (
@@ -267,20 +281,24 @@ def effects(
     )
     if not keep_marks:
         out = out.where(F.col("_is_mark") == 0)
-    return out.drop("_started", "_mark_first")
+    return out.drop("_started", "_mark_first"), hot
 
 
 def second_pass(
     scanned: DataFrame,
     order: Sequence[str],
     values,
+    hot_keys: list[tuple],
     seq: str = "arrival",
-    hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Another running scan over classified events (marks first), e.g. over effective events only."""
+    """Another running scan over classified events (marks first), e.g. over effective events only.
+
+    ``hot_keys`` are those the first scan found, so the chunks stay the same.
+    """
     scanned = scanned.withColumn("_mark_first", 1 - F.col("_is_mark"))
-    out = keyed_scan(scanned, ["user_id"], ["_mark_first", *order], seq, values, hot_rows=hot_rows, chunk_rows=chunk_rows)
+    out = keyed_scan(scanned, ["user_id"], ["_mark_first", *order], seq, values, chunk_rows=chunk_rows,
+                     hot_keys=hot_keys)
     return out.drop("_mark_first")
 
 

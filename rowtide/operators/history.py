@@ -34,10 +34,10 @@ def net_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def orphan_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Updates and deletes that found no live row, and whether the key had ever been live."""
-    eff = A.effects(snapshot, changes, keep_marks=True)
+    eff, hot = A.effects_and_hot_keys(snapshot, changes, keep_marks=True)
     ever = A.second_pass(
         eff, ["arrival"],
-        [A.last_before("_ever", F.when(F.col("op").isin(spec.OP_CREATE, A.SNAPSHOT_OP), F.lit(True)))],
+        [A.last_before("_ever", F.when(F.col("op").isin(spec.OP_CREATE, A.SNAPSHOT_OP), F.lit(True)))], hot,
     )
     return ever.where(
         (F.col("_is_mark") == 0) & F.col("op").isin(spec.OP_UPDATE, spec.OP_DELETE) & ~F.col("live_before")
@@ -46,11 +46,11 @@ def orphan_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def duplicate_creates(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Creates that hit a live key, with the arrival of the create that made it live."""
-    eff = A.effects(snapshot, changes, keep_marks=True)
+    eff, hot = A.effects_and_hot_keys(snapshot, changes, keep_marks=True)
     starts = F.when(
         F.col("took_effect") & F.col("op").isin(spec.OP_CREATE, A.SNAPSHOT_OP), F.col("arrival")
     )
-    since = A.second_pass(eff, ["arrival"], [A.last_before("_since", starts)])
+    since = A.second_pass(eff, ["arrival"], [A.last_before("_since", starts)], hot)
     return since.where(
         (F.col("_is_mark") == 0) & (F.col("op") == spec.OP_CREATE) & F.col("live_before")
     ).select("arrival", "user_id", "name", F.when(F.col("_since") > 0, F.col("_since")).alias("live_since"))
@@ -58,7 +58,7 @@ def duplicate_creates(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def row_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Version history: the starting row is version 0; each effective c or u opens the next."""
-    eff = A.effects(snapshot, changes, keep_marks=True)
+    eff, hot = A.effects_and_hot_keys(snapshot, changes, keep_marks=True)
     opens = F.col("took_effect") & F.col("op").isin(spec.OP_CREATE, spec.OP_UPDATE)
     starts = F.col("took_effect") & F.col("op").isin(spec.OP_CREATE, A.SNAPSHOT_OP)
     scanned = A.second_pass(
@@ -68,6 +68,7 @@ def row_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
             A.next_after("_closed_by", F.when(F.col("took_effect"), F.col("arrival"))),
             A.last_before("_created", F.when(starts, F.col("created_at"))),
         ],
+        hot,
     )
     is_mark = F.col("_is_mark") == 1
     versions = scanned.where(is_mark | opens)

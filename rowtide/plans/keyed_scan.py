@@ -59,6 +59,27 @@ def key_total(name: str, value: Column) -> Running:
     return Running(name, "total", value)
 
 
+def find_hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> list[tuple]:
+    """Keys with at least ``hot_rows`` rows, hottest first, at most ``max_hot_keys`` of them.
+
+    One aggregation, combined map-side; only the hot keys reach the driver.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ks_n"))
+    hot = (
+        counts.where(F.col("_ks_n") >= F.lit(hot_rows))
+        .orderBy(F.col("_ks_n").desc(), *keys)
+        .limit(max_hot_keys)
+        .select(*keys)
+        .collect()
+    )
+    return [tuple(r) for r in hot]
+
+
 def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -68,28 +89,58 @@ def keyed_scan(
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot_keys: list[tuple] | None = None,
 ) -> DataFrame:
     """Add one column per ``values`` entry, computed per ``keys`` in ``order``.
 
     ``seq`` is a dense, non-decreasing number along ``order`` over all rows
     (the arrival sequence, for instance); it only decides chunk boundaries.
-    With no ``keys`` the whole table is one key and is always chunked.
+    ``hot_keys`` may pass a list from ``find_hot_keys`` to skip detection.
+    With no hot key the scan is one window partitioned by key. With no
+    ``keys`` the whole table is one key and is always chunked.
     """
     keys = list(keys)
     order = list(order)
+    if keys and hot_keys is None:
+        hot_keys = find_hot_keys(df, keys, hot_rows, max_hot_keys)
+    if keys and not hot_keys:
+        return _plain_scan(df, keys, order, values)
+    return _chunked_scan(df, keys, order, seq, values, chunk_rows, hot_keys or [])
+
+
+def _within(kind: str, col: Column, before, after, whole) -> Column:
+    if kind == "last":
+        return F.last(col, ignorenulls=True).over(before)
+    if kind == "next":
+        return F.first(col, ignorenulls=True).over(after)
+    if kind == "max":
+        return F.max(col).over(before)
+    if kind == "sum":
+        return F.coalesce(F.sum(col).over(before), F.lit(0))
+    if kind == "total":
+        return F.coalesce(F.sum(col).over(whole), F.lit(0))
+    raise ValueError(f"unknown running value kind {kind!r}")
+
+
+def _plain_scan(df: DataFrame, keys, order, values) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    whole = Window.partitionBy(*keys)
+    out = df
+    for r in values:
+        out = out.withColumn(r.name, _within(r.kind, r.value, before, after, whole))
+    return out
+
+
+def _chunked_scan(df: DataFrame, keys, order, seq, values, chunk_rows, hot_keys) -> DataFrame:
     inputs = df
     for i, r in enumerate(values):
         inputs = inputs.withColumn(f"_ks_in{i}", r.value)
-
     if keys:
-        counts = inputs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ks_n"))
-        # The hottest keys first; the cap keeps the broadcast list small.
-        hot = (
-            counts.where(F.col("_ks_n") >= F.lit(hot_rows))
-            .orderBy(F.col("_ks_n").desc(), *keys)
-            .limit(max_hot_keys)
-            .select(*keys, F.lit(True).alias("_ks_hot"))
-        )
+        key_schema = df.select(*keys).schema
+        # At most max_hot_keys rows: a bounded broadcast.
+        hot = df.sparkSession.createDataFrame(hot_keys, key_schema).withColumn("_ks_hot", F.lit(True))
         marked = inputs.join(F.broadcast(hot), keys, "left").withColumn(
             "_ks_hot", F.coalesce(F.col("_ks_hot"), F.lit(False))
         )
@@ -108,20 +159,7 @@ def keyed_scan(
     whole = Window.partitionBy(*part)
     scanned = marked
     for i, r in enumerate(values):
-        col = F.col(f"_ks_in{i}")
-        if r.kind == "last":
-            within = F.last(col, ignorenulls=True).over(before)
-        elif r.kind == "next":
-            within = F.first(col, ignorenulls=True).over(after)
-        elif r.kind == "max":
-            within = F.max(col).over(before)
-        elif r.kind == "sum":
-            within = F.coalesce(F.sum(col).over(before), F.lit(0))
-        elif r.kind == "total":
-            within = F.coalesce(F.sum(col).over(whole), F.lit(0))
-        else:
-            raise ValueError(f"unknown running value kind {r.kind!r}")
-        scanned = scanned.withColumn(f"_ks_w{i}", within)
+        scanned = scanned.withColumn(f"_ks_w{i}", _within(r.kind, F.col(f"_ks_in{i}"), before, after, whole))
 
     order_struct = [F.col(c) for c in order]
     summaries = []

@@ -115,7 +115,7 @@ def test_time_forms(spark):
         '{"op":"c","timestamp":1.5}',
         '{"op":"c","timestamp":"2026-03-01 00:00:00"}',
     ]
-    got = D.normalize_event_time(scan_change_log(log_df(spark, lines))).orderBy("arrival").collect()
+    got = D.normalize_event_time(D.decode_events(scan_change_log(log_df(spark, lines)))).orderBy("arrival").collect()
     assert [r.ts_form for r in got] == ["number", "digits", "iso", "other", "missing", "missing", "other", "other"]
     assert [r.event_ts for r in got[:3]] == [1772323200000, 1772323200000, 1772323200250]
 

@@ -22,8 +22,12 @@ from rowtide.operators import ordering as O
 from rowtide.operators import publish as P
 from rowtide.operators import quality as Q
 from rowtide.operators import runs as R
+from rowtide.session import new_work_dir
+from rowtide.sinks import files as W
+from rowtide.sinks.table_store import TableStore
 from rowtide.sources.change_files import read_change_files, scan_change_files
 from rowtide.sources.change_log import read_change_log, scan_change_log
+from rowtide.streaming import apply_stream as S
 from rowtide.tables import table
 
 TARGET = list(spec.TARGET_COLUMNS)
@@ -70,8 +74,12 @@ def decode_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid records counted by reason and partition."""
-    return D.decode_errors(log_events(spark, tables_dir))
+    """Invalid records counted by reason and partition; each invalid record, with its raw
+    payload and reason, is written to a quarantine table first."""
+    events = log_events(spark, tables_dir)
+    W.write_by_batch(O.with_batch(D.quarantine_rows(events)), f"{new_work_dir(spark, 'quarantine')}/quarantine",
+                     ["batch_id"])
+    return D.decode_errors(events)
 
 
 def normalize_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,8 +230,10 @@ def audit_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_out_of_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events older than an earlier event of their key anywhere in the log."""
-    return O.audit_out_of_order(D.valid_events(log_events(spark, tables_dir)))
+    """Events older than an earlier event of their key anywhere in the log, written to an audit table."""
+    path = f"{new_work_dir(spark, 'audit')}/audit"
+    W.write_new_table(O.audit_out_of_order(D.valid_events(log_events(spark, tables_dir))), path)
+    return spark.read.parquet(path)
 
 
 def late_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,8 +259,11 @@ def enrich_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that failed decoding, validation or enrichment."""
-    return Q.dead_letter(log_events(spark, tables_dir), profiles(spark, tables_dir))
+    """Records that failed decoding, validation or enrichment, appended to an error table by batch."""
+    path = f"{new_work_dir(spark, 'dead-letter')}/errors"
+    W.write_by_batch(Q.dead_letter(log_events(spark, tables_dir), profiles(spark, tables_dir)), path, ["batch_id"])
+    return spark.read.parquet(path).select(
+        "arrival", "log_partition", "log_offset", "batch_id", "user_id", "op", "error_reason", "value")
 
 
 def quarantine_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,8 +272,19 @@ def quarantine_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_with_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user table after applying only events that neither failed nor were blocked."""
-    ok = Q.passing(log_events(spark, tables_dir), profiles(spark, tables_dir))
+    """The user table after applying only events that neither failed nor were blocked.
+
+    Failed events (with reason) and blocked events (reason ``blocked``, so they
+    can be replayed) are written by batch to an error table.
+    """
+    events, prof = log_events(spark, tables_dir), profiles(spark, tables_dir)
+    b = Q.blocking(events, prof)
+    blocked = F.coalesce(F.col("arrival") > F.col("first_failed"), F.lit(False)) & F.col("failure").isNull()
+    errors = b.where(F.col("failure").isNotNull() | blocked).select(
+        "arrival", "log_partition", "log_offset", "batch_id", "user_id", "op",
+        F.coalesce(F.col("failure"), F.lit("blocked")).alias("error_reason"), "value")
+    W.write_by_batch(errors, f"{new_work_dir(spark, 'enrich-errors')}/errors", ["batch_id"])
+    ok = Q.passing(events, prof)
     return A.apply_changes(snapshot(spark, tables_dir), A.change_rows(ok))
 
 
@@ -329,8 +353,16 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One history row per batch of every apply run, the final attempt winning."""
-    return R.metrics_history(batch_runs(spark, tables_dir))
+    """One history row per batch of every apply run, the final attempt winning.
+
+    The rows go to a history table partitioned by query and batch; writing a
+    batch again replaces its earlier row.
+    """
+    path = f"{new_work_dir(spark, 'metrics-history')}/history"
+    W.write_by_batch(R.metrics_history(batch_runs(spark, tables_dir)), path, ["query_id", "batch_id"])
+    return spark.read.parquet(path).select(
+        "query_id", "batch_id", "status", "records", "total_ms", "sql_retries", "commit_retries",
+        "logged_at", "attempts", "empty")
 
 
 def failed_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,8 +376,12 @@ def retry_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_history_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily trend of the logged batch metrics per query."""
-    return R.metrics_history_daily(batch_runs(spark, tables_dir))
+    """Daily trend of the logged batch metrics per query, appended once per query and day."""
+    path = f"{new_work_dir(spark, 'metrics-daily')}/daily"
+    W.write_by_batch(R.metrics_history_daily(batch_runs(spark, tables_dir)), path, ["query_id", "day"])
+    return spark.read.parquet(path).select(
+        "query_id", "day", "batches", "failed_attempts", "records", "avg_total_ms", "max_total_ms",
+        "sql_retries", "commit_retries")
 
 
 def ledger_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,10 +395,30 @@ def uncommitted_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table after applying only the batches the ledger does not hold."""
-    changes = log_changes(spark, tables_dir).withColumn("batch_id", E.batch_of(F.col("log_ts")))
-    todo = changes.join(R.committed_batches(ledger(spark, tables_dir)), "batch_id", "left_anti")
-    return A.apply_changes(snapshot(spark, tables_dir), todo)
+    """The stored table after applying only the batches the ledger does not hold.
+
+    Batches in the ledger under any query id are skipped; the others, gaps
+    before the stop included, are applied in batch order. The new table, one
+    ledger row per applied batch under a new query id, and one metrics row per
+    applied batch are written under a new folder.
+    """
+    import uuid
+
+    work = new_work_dir(spark, "resume")
+    query_id = f"resume-{uuid.uuid4()}"
+    events = O.with_batch(log_events(spark, tables_dir))
+    committed = R.committed_batches(ledger(spark, tables_dir))
+    todo_events = events.join(committed, "batch_id", "left_anti")
+    todo = A.change_rows(D.valid_events(todo_events)).withColumn("batch_id", E.batch_of(F.col("log_ts")))
+    W.write_new_table(A.apply_changes(snapshot(spark, tables_dir), todo), f"{work}/table")
+    per_batch = todo_events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+    stamp = F.current_timestamp()
+    W.write_by_batch(per_batch.select(F.lit(query_id).alias("query_id"), "batch_id", stamp.alias("committed_at")),
+                     f"{work}/ledger", ["query_id"])
+    W.write_by_batch(per_batch.select(
+        F.lit(query_id).alias("query_id"), "batch_id", F.lit("SUCCESS").alias("status"), "records",
+        stamp.alias("logged_at")), f"{work}/metrics", ["query_id"])
+    return spark.read.parquet(f"{work}/table")
 
 
 # ---- landing files and publishing ---------------------------------------------
@@ -392,9 +448,18 @@ def resent_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_apply_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user table after applying every landing file in file and line order."""
-    changes = A.change_rows(D.valid_events(file_events(spark, tables_dir)))
-    return A.apply_changes(snapshot(spark, tables_dir), changes)
+    """The user table after applying every landing file in file and line order.
+
+    The new table goes to a new folder (never over the table read), and the
+    invalid lines, with file, line number and reason, to an error folder.
+    """
+    work = new_work_dir(spark, "batch-apply-files")
+    events = file_events(spark, tables_dir)
+    W.write_new_table(events.where(F.col("error_reason").isNotNull()).select(
+        "file_path", "line_no", "error_reason", "line"), f"{work}/errors")
+    changes = A.change_rows(D.valid_events(events))
+    W.write_new_table(A.apply_changes(snapshot(spark, tables_dir), changes), f"{work}/table")
+    return spark.read.parquet(f"{work}/table")
 
 
 def route_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,16 +485,16 @@ def stage_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the staging table holds after the last batch: that batch's enriched valid events."""
     valid = O.with_batch(D.valid_events(log_events(spark, tables_dir)))
     last = valid.agg(F.max("batch_id").alias("batch_id"))
-    return valid.join(F.broadcast(last), "batch_id").select(
+    rows = valid.join(F.broadcast(last), "batch_id").select(
         "batch_id", "arrival", "user_id", "op", "name", E.tag(F.col("user_id")).alias("enriched_data"), "event_ts"
     )
+    path = f"{new_work_dir(spark, 'staging')}/staging"
+    W.replace_table(rows, path)
+    return spark.read.parquet(path)
 
 
 # ---- streaming ----------------------------------------------------------------
 
-from rowtide.session import new_work_dir
-from rowtide.sinks.table_store import TableStore
-from rowtide.streaming import apply_stream as S
 
 
 def _drain_log_into_store(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:

@@ -26,7 +26,8 @@ from rowtide.session import new_work_dir
 from rowtide.sinks import files as W
 from rowtide.sinks.table_store import TableStore
 from rowtide.sources.change_files import read_change_files, scan_change_files
-from rowtide.sources.change_log import read_change_log, scan_change_log
+from rowtide.plans.sequence import with_sequence
+from rowtide.sources.change_log import ARRIVAL_ORDER, read_change_log, scan_change_log
 from rowtide.streaming import apply_stream as S
 from rowtide.tables import table
 
@@ -46,8 +47,23 @@ def log_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_change_log(records, prepare=D.decode_events)
 
 
-def log_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.change_rows(D.valid_events(log_events(spark, tables_dir)))
+APPLY_INPUT = (
+    "log_partition", "log_offset", "log_ts", "op", "user_id", "name", "created_ms", "modified_ms", "event_ts",
+    "error_reason",
+)
+
+
+def log_changes(spark: SparkSession, tables_dir: str, records: DataFrame | None = None) -> DataFrame:
+    """Valid change rows of the log, numbered by arrival.
+
+    Payloads are decoded before the arrival shuffle and only the decoded
+    fields travel on: the raw JSON is neither shuffled nor kept.
+    """
+    if records is None:
+        records = read_change_log(spark, _path(tables_dir, "change_log"))
+    slim = D.decode_events(records).select(*APPLY_INPUT)
+    numbered = with_sequence(slim, ARRIVAL_ORDER, "arrival", distinct=True)
+    return A.change_rows(D.valid_events(numbered))
 
 
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,8 +185,14 @@ STATE_AS_OF = "2026-03-15 00:00:00"
 
 
 def state_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_OF) -> DataFrame:
-    """The user table as it stood at an append-time moment (UTC)."""
-    return A.state_as_of(snapshot(spark, tables_dir), log_changes(spark, tables_dir), as_of)
+    """The user table as it stood at an append-time moment (UTC).
+
+    Arrival ranks by append time first, so the records before the moment keep
+    their order when the rest are left out; the cut is pushed into the scan.
+    """
+    records = read_change_log(spark, _path(tables_dir, "change_log")).where(
+        F.col("log_ts") < F.lit(as_of).cast("timestamp"))
+    return A.state_as_of(snapshot(spark, tables_dir), log_changes(spark, tables_dir, records), as_of)
 
 
 def row_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,8 +93,7 @@ def decode_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid records counted by reason and partition; each invalid record, with its raw
     payload and reason, is written to a quarantine table first."""
     events = log_events(spark, tables_dir)
-    W.write_by_batch(O.with_batch(D.quarantine_rows(events)), f"{new_work_dir(spark, 'quarantine')}/quarantine",
-                     ["batch_id"])
+    W.write_new_table(O.with_batch(D.quarantine_rows(events)), f"{new_work_dir(spark, 'quarantine')}/quarantine")
     return D.decode_errors(events)
 
 
@@ -281,9 +280,9 @@ def enrich_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that failed decoding, validation or enrichment, appended to an error table by batch."""
+    """Records that failed decoding, validation or enrichment, written to this run's error table."""
     path = f"{new_work_dir(spark, 'dead-letter')}/errors"
-    W.write_by_batch(Q.dead_letter(log_events(spark, tables_dir), profiles(spark, tables_dir)), path, ["batch_id"])
+    W.write_new_table(Q.dead_letter(log_events(spark, tables_dir), profiles(spark, tables_dir)), path)
     return spark.read.parquet(path).select(
         "arrival", "log_partition", "log_offset", "batch_id", "user_id", "op", "error_reason", "value")
 
@@ -305,7 +304,7 @@ def enrich_with_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFr
     errors = b.where(F.col("failure").isNotNull() | blocked).select(
         "arrival", "log_partition", "log_offset", "batch_id", "user_id", "op",
         F.coalesce(F.col("failure"), F.lit("blocked")).alias("error_reason"), "value")
-    W.write_by_batch(errors, f"{new_work_dir(spark, 'enrich-errors')}/errors", ["batch_id"])
+    W.write_new_table(errors, f"{new_work_dir(spark, 'enrich-errors')}/errors")
     ok = Q.passing(events, prof)
     return A.apply_changes(snapshot(spark, tables_dir), A.change_rows(ok))
 
@@ -377,11 +376,11 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metrics_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One history row per batch of every apply run, the final attempt winning.
 
-    The rows go to a history table partitioned by query and batch; writing a
-    batch again replaces its earlier row.
+    The rows go to a history table partitioned by query; a rerun rewrites the
+    query's rows, so each batch keeps one row.
     """
     path = f"{new_work_dir(spark, 'metrics-history')}/history"
-    W.write_by_batch(R.metrics_history(batch_runs(spark, tables_dir)), path, ["query_id", "batch_id"])
+    W.write_by_batch(R.metrics_history(batch_runs(spark, tables_dir)), path, ["query_id"])
     return spark.read.parquet(path).select(
         "query_id", "batch_id", "status", "records", "total_ms", "sql_retries", "commit_retries",
         "logged_at", "attempts", "empty")

@@ -122,13 +122,13 @@ def daily_live_rows(snapshot: DataFrame, changes: DataFrame, record_days: DataFr
     )
     span = record_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    start = snapshot.agg(F.count(F.lit(1)).alias("start_rows"))
+    start_rows = snapshot.agg(F.count(F.lit(1))).scalar()
     # One row per calendar day: the running sum is over a table as long as the span.
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    full = days.join(per_day, "day", "left").na.fill(0, ["inserted", "updated", "deleted"]).crossJoin(start)
+    full = days.join(per_day, "day", "left").na.fill(0, ["inserted", "updated", "deleted"])
     return full.select(
         "day",
-        (F.col("start_rows") + F.sum(F.col("inserted") - F.col("deleted")).over(running)).cast("bigint").alias("live_rows"),
+        (start_rows + F.sum(F.col("inserted") - F.col("deleted")).over(running)).cast("bigint").alias("live_rows"),
         F.col("inserted").cast("bigint").alias("inserted"),
         F.col("updated").cast("bigint").alias("updated"),
         F.col("deleted").cast("bigint").alias("deleted"),

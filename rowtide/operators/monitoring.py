@@ -47,9 +47,9 @@ def partition_skew(records: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("record_key").isNull(), F.col("n")).otherwise(0)).alias("keyless"),
     )
     top = _top(per_key.where(F.col("record_key").isNotNull()), "log_partition", "record_key", "n")
-    total = per_part.agg(F.sum("records").alias("_all"))
-    return per_part.join(top, "log_partition", "left").crossJoin(total).select(
-        "log_partition", "records", (F.col("records") / F.col("_all")).alias("share"),
+    total = per_part.agg(F.sum("records")).scalar()
+    return per_part.join(top, "log_partition", "left").select(
+        "log_partition", "records", (F.col("records") / total).alias("share"),
         "keys", "keyless", "top_key", "top_key_records",
     )
 
@@ -57,12 +57,12 @@ def partition_skew(records: DataFrame) -> DataFrame:
 def hot_keys(valid: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` keys with most valid events (ties to the smaller key) and their share."""
     counts = valid.groupBy("user_id").agg(F.count(_one()).alias("events"))
-    total = counts.agg(F.sum("events").alias("_all"))
+    total = counts.agg(F.sum("events")).scalar()
     top = counts.orderBy(F.col("events").desc(), F.col("user_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("user_id").asc()))
     # The window runs over the k rows of the top-k result only.
-    return top.crossJoin(total).select(
-        rank.cast("int").alias("rank"), "user_id", "events", (F.col("events") / F.col("_all")).alias("share")
+    return top.select(
+        rank.cast("int").alias("rank"), "user_id", "events", (F.col("events") / total).alias("share")
     )
 
 
@@ -115,7 +115,5 @@ def approx_heavy_keys(valid: DataFrame, share: float = 0.01) -> DataFrame:
     key and task; the counts returned are exact.
     """
     counts = valid.groupBy("user_id").agg(F.count(_one()).alias("approx_events"))
-    total = counts.agg(F.sum("approx_events").alias("_n"))
-    return counts.crossJoin(total).where(F.col("approx_events") >= F.col("_n") * F.lit(share)).select(
-        "user_id", "approx_events"
-    )
+    total = counts.agg(F.sum("approx_events")).scalar()
+    return counts.where(F.col("approx_events") >= total * F.lit(share)).select("user_id", "approx_events")

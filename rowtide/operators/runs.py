@@ -103,9 +103,9 @@ def uncommitted_batches(records: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count(_one()).alias("records")
     )
     committed = ledger.select("batch_id").distinct()
-    last = ledger.agg(F.max("batch_id").alias("_last"))
-    return per_batch.join(committed, "batch_id", "left_anti").crossJoin(last).select(
-        "batch_id", "records", F.coalesce(F.col("batch_id") < F.col("_last"), F.lit(False)).alias("before_stop")
+    last = ledger.agg(F.max("batch_id")).scalar()
+    return per_batch.join(committed, "batch_id", "left_anti").select(
+        "batch_id", "records", F.coalesce(F.col("batch_id") < last, F.lit(False)).alias("before_stop")
     )
 
 

@@ -26,6 +26,7 @@ def with_sequence(
     partitions: int | None = None,
     distinct: bool = False,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    kept: list | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of each row by ``order``, unique and gapless.
 
@@ -35,6 +36,8 @@ def with_sequence(
     ``prepare`` is a narrow transform (a decode, say) applied to the distinct
     rows before they are kept: its result is computed once per row, and later
     filters on its columns read the kept rows instead of recomputing it.
+    The kept (persisted) frame is appended to ``kept`` when a list is given,
+    so a caller that runs many batches can release it afterwards.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,6 +62,8 @@ def with_sequence(
     # both branches read the same partitions; lost blocks are rebuilt from the
     # same shuffle dependency, hence with the same bounds and row order.
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept is not None:
+        kept.append(tagged)
     sizes = tagged.groupBy("_seq_part").agg(F.count(F.lit(1)).alias("_seq_rows"))
     before = Window.orderBy("_seq_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

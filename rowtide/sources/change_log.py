@@ -45,7 +45,7 @@ def topic_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def scan_change_log(records: DataFrame, prepare=None) -> DataFrame:
+def scan_change_log(records: DataFrame, prepare=None, kept: list | None = None) -> DataFrame:
     """Each distinct record once, with ``arrival``: its 1-based rank in append order.
 
     Copies of a record are equal on ``(log_partition, log_offset)`` and hence on
@@ -54,5 +54,5 @@ def scan_change_log(records: DataFrame, prepare=None) -> DataFrame:
     record before the rows are kept.
     """
     return with_sequence(
-        records.select(*RECORD_COLUMNS), ARRIVAL_ORDER, "arrival", distinct=True, prepare=prepare
+        records.select(*RECORD_COLUMNS), ARRIVAL_ORDER, "arrival", distinct=True, prepare=prepare, kept=kept
     )

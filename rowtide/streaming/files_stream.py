@@ -41,24 +41,24 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
 
 
-def lines_of(files: DataFrame, file_name=None) -> DataFrame:
+def lines_of(files: DataFrame, file_name=None, kept: list | None = None) -> DataFrame:
     """Kept, cleaned lines of a batch of files, numbered in file-path then line order."""
     if file_name is not None:
         files = files.withColumn("file_path", file_name(F.col("file_path")))
-    return scan_change_files(split_lines(files))
+    return scan_change_files(split_lines(files), kept=kept)
 
 
-def file_events(files: DataFrame, file_name=None) -> DataFrame:
+def file_events(files: DataFrame, file_name=None, kept: list | None = None) -> DataFrame:
     if file_name is not None:
         files = files.withColumn("file_path", file_name(F.col("file_path")))
-    return scan_change_files(split_lines(files), prepare=lambda df: D.decode_events(df, value="line"))
+    return scan_change_files(split_lines(files), prepare=lambda df: D.decode_events(df, value="line"), kept=kept)
 
 
 def apply_files_stream(files: DataFrame, store: TableStore, checkpoint: str, trigger: dict | None = None,
                        file_name=None):
     """Continuously apply landing files to ``store``, each file once, one version per batch."""
     trigger = trigger or {"processingTime": spec.TRIGGER_INTERVAL}
-    applier = BatchApplier(store, checkpoint, prepare=lambda b: file_events(b, file_name),
+    applier = BatchApplier(store, checkpoint, prepare=lambda b, kept: file_events(b, file_name, kept),
                            error_columns=FILE_ERROR_COLUMNS)
     return files.writeStream.foreachBatch(applier).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -97,7 +97,8 @@ class TopicPublisher:
         qid = _query_id(spark, self.checkpoint)
         if self._done(spark, qid, batch_id):
             return
-        lines = lines_of(batch, self.file_name).persist(StorageLevel.MEMORY_AND_DISK)
+        kept: list = []
+        lines = lines_of(batch, self.file_name, kept).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not lines.limit(1).collect():
                 return
@@ -112,6 +113,8 @@ class TopicPublisher:
                 "overwrite").parquet(f"{self.root}/ledger/{where}")
         finally:
             lines.unpersist()
+            for frame in kept:
+                frame.unpersist()
 
 
 def publish_files_stream(files: DataFrame, root: str, checkpoint: str, trigger: dict | None = None,

@@ -488,6 +488,11 @@ def route_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.route_by_key(log_events(spark, tables_dir))
 
 
+def misrouted_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose topic partition is not the one their key routes to."""
+    return P.misrouted_records(log_events(spark, tables_dir))
+
+
 def published_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.publish_records(kept_file_lines(spark, tables_dir))
 

@@ -88,3 +88,16 @@ def publish_in_time_order(published: DataFrame) -> DataFrame:
         "file_path", "line_no", "record_key", "log_partition", "event_ts",
         (F.col("_before") + 1).cast("bigint").alias("key_position"),
     )
+
+
+def misrouted_records(events: DataFrame, partitions: int = spec.TOPIC_PARTITIONS) -> DataFrame:
+    """Keyed records stored in another partition than the producer's routing of their key.
+
+    A key's order is only kept within one partition, so such records can be
+    applied out of order relative to the key's other records.
+    """
+    keyed = events.where(F.col("user_id").isNotNull())
+    expected = partition_for(F.col("user_id"), partitions)
+    return keyed.select(
+        "arrival", "user_id", "log_partition", expected.alias("expected_partition"), "record_key"
+    ).where(F.col("log_partition") != F.col("expected_partition"))

@@ -310,3 +310,22 @@ FROM t
 PUBLISH_CHANGE_FILES = PUBLISHED_CTE + """
 SELECT file_path, line_no, record_key, value, log_partition, log_offset FROM published
 """
+
+MISROUTED_RECORDS = LOG_EVENTS + """
+, units AS (
+  SELECT arrival, list_reduce(
+      list_prepend(0::BIGINT, flatten(list_transform(string_split(user_id, ''), lambda ch:
+        CASE WHEN unicode(ch) < 65536 THEN [unicode(ch)::BIGINT]
+             ELSE [(55296 + ((unicode(ch) - 65536) >> 10))::BIGINT, (56320 + ((unicode(ch) - 65536) & 1023))::BIGINT] END))),
+      lambda h, u: (h * 31 + u) % 4294967296) AS h
+  FROM ev WHERE user_id IS NOT NULL AND user_id <> ''
+)
+, routed AS (
+  SELECT ev.arrival, ev.user_id, ev.log_partition, ev.record_key,
+    CAST(abs(CASE WHEN coalesce(u.h, 0) >= 2147483648 THEN coalesce(u.h, 0) - 4294967296 ELSE coalesce(u.h, 0) END) % 12
+         AS INTEGER) AS expected_partition
+  FROM ev LEFT JOIN units u USING (arrival) WHERE ev.user_id IS NOT NULL
+)
+SELECT arrival, user_id, log_partition, expected_partition, record_key FROM routed
+WHERE log_partition <> expected_partition
+"""

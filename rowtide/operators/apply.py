@@ -32,6 +32,7 @@ from rowtide.plans.keyed_scan import (
     DEFAULT_HOT_ROWS,
     find_hot_keys,
     keyed_scan,
+    keyed_scan_in_order,
     last_before,
     next_after,
     sum_before,
@@ -64,14 +65,6 @@ def change_rows(valid: DataFrame) -> DataFrame:
     )
 
 
-def _ordered(changes: DataFrame, order: Sequence[str], seq: str | None) -> tuple[DataFrame, str]:
-    if seq is not None:
-        return changes, seq
-    if tuple(order) == ARRIVAL:
-        return changes, "arrival"
-    return with_sequence(changes, ["user_id", *order], "_order_seq"), "_order_seq"
-
-
 def last_cd_before(
     changes: DataFrame,
     order: Sequence[str] = ARRIVAL,
@@ -80,11 +73,12 @@ def last_cd_before(
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``last_cd``: the op of the key's last earlier ``c`` or ``d`` (or snapshot mark)."""
-    changes, seq = _ordered(changes, order, seq)
     marks = F.when(F.col("op").isin(spec.OP_CREATE, spec.OP_DELETE, SNAPSHOT_OP), F.col("op"))
+    values = [last_before("last_cd", marks)]
+    if seq is None and tuple(order) != ARRIVAL:
+        return keyed_scan_in_order(changes, ["user_id"], list(order), values, hot_rows=hot_rows, chunk_rows=chunk_rows)
     return keyed_scan(
-        changes, ["user_id"], list(order), seq, [last_before("last_cd", marks)],
-        hot_rows=hot_rows, chunk_rows=chunk_rows,
+        changes, ["user_id"], list(order), seq or "arrival", values, hot_rows=hot_rows, chunk_rows=chunk_rows,
     )
 
 
@@ -255,10 +249,10 @@ def effects_and_hot_keys(
     both = both.withColumn("_mark_first", 1 - F.col("_is_mark"))
     if seq is None and tuple(order) == ARRIVAL:
         seq = "arrival"
-    elif seq is None:
+    hot = find_hot_keys(both, ["user_id"], hot_rows)
+    if hot and seq is None:
         both = with_sequence(both, ["user_id", *scan_order], "_order_seq")
         seq = "_order_seq"
-    hot = find_hot_keys(both, ["user_id"], hot_rows)
     scanned = keyed_scan(
         both, ["user_id"], scan_order, seq,
         [

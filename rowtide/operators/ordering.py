@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide import spec
 from rowtide.functions.envelope import batch_of
-from rowtide.plans.keyed_scan import key_total, keyed_scan, max_before, sum_before
-from rowtide.plans.sequence import with_sequence
+from rowtide.plans.keyed_scan import key_total, keyed_scan, keyed_scan_in_order, max_before, sum_before
 
 def _one():
     return F.lit(1).cast("long")
@@ -32,8 +31,7 @@ def order_by_event_time(valid: DataFrame) -> DataFrame:
     """Valid events with their rank by arrival and by event time (ties by arrival)."""
     rows = valid.select("arrival", "user_id", "event_ts")
     by_arrival = keyed_scan(rows, ["user_id"], ["arrival"], "arrival", [sum_before("_ar", _one())])
-    timed = with_sequence(by_arrival, ["user_id", "event_ts", "arrival"], "_tseq")
-    by_time = keyed_scan(timed, ["user_id"], ["event_ts", "arrival"], "_tseq", [sum_before("_tr", _one())])
+    by_time = keyed_scan_in_order(by_arrival, ["user_id"], ["event_ts", "arrival"], [sum_before("_tr", _one())])
     return by_time.select(
         "arrival", "user_id", "event_ts",
         (F.col("_ar") + 1).cast("bigint").alias("arrival_rank"),

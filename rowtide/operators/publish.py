@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from rowtide import spec
 from rowtide.functions import envelope as E
 from rowtide.functions.java_hash import java_string_hash, partition_for
-from rowtide.plans.keyed_scan import keyed_scan, sum_before
-from rowtide.plans.sequence import with_sequence
+from rowtide.plans.keyed_scan import keyed_scan, keyed_scan_in_order, sum_before
 
 def _one():
     return F.lit(1).cast("long")
@@ -82,8 +81,7 @@ def publish_in_time_order(published: DataFrame) -> DataFrame:
         "_late", F.col("event_ts").isNull().cast("int")
     )
     order = ["_late", "event_ts", "arrival"]
-    seqd = with_sequence(timed, ["record_key", *order], "_tseq")
-    ranked = keyed_scan(seqd, ["record_key"], order, "_tseq", [sum_before("_before", _one())])
+    ranked = keyed_scan_in_order(timed, ["record_key"], order, [sum_before("_before", _one())])
     return ranked.select(
         "file_path", "line_no", "record_key", "log_partition", "event_ts",
         (F.col("_before") + 1).cast("bigint").alias("key_position"),

@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.plans.sequence import with_sequence
+
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
 # Upper bound on the number of keys that get chunked; it bounds the broadcast
@@ -108,6 +110,29 @@ def keyed_scan(
     return _chunked_scan(df, keys, order, seq, values, chunk_rows, hot_keys or [])
 
 
+def keyed_scan_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[Running],
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """``keyed_scan`` for an order with no ready sequence number.
+
+    The dense sequence that places chunk boundaries (a range shuffle on keys
+    and order) is built only when some key is hot; otherwise the scan is a
+    plain keyed window and needs none. ``order`` must be total within a key.
+    """
+    keys, order = list(keys), list(order)
+    hot = find_hot_keys(df, keys, hot_rows, max_hot_keys)
+    if not hot:
+        return _plain_scan(df, keys, order, values)
+    numbered = with_sequence(df, [*keys, *order], "_ks_seq")
+    return _chunked_scan(numbered, keys, order, "_ks_seq", values, chunk_rows, hot).drop("_ks_seq")
+
+
 def _within(kind: str, col: Column, before, after, whole) -> Column:
     if kind == "last":
         return F.last(col, ignorenulls=True).over(before)

@@ -175,5 +175,8 @@ def test_hot_key_chunks_give_the_same_result(spark):
     plain = rows_of(A.apply_changes(snap, ch))
     chunked = rows_of(A.apply_changes(snap, ch, hot_rows=5, chunk_rows=7))
     assert plain == chunked
+    by_time = rows_of(A.apply_changes(snap, ch, order=A.EVENT_TIME_ORDER))
+    by_time_chunked = rows_of(A.apply_changes(snap, ch, order=A.EVENT_TIME_ORDER, hot_rows=5, chunk_rows=7))
+    assert by_time == by_time_chunked
     v_plain = rows_of(H.row_versions(snap, ch))
     assert len(v_plain) > 0

@@ -124,7 +124,7 @@ SNAPSHOT_MS = ms(-86400)
 
 
 def model(start_keys, events):
-    """Row-by-row reference: events are (op, key, name, t_ms); rows are (name, created, modified)."""
+    """Row-by-row model: events are (op, key, name, t_ms); rows are (name, created, modified)."""
     state = {k: ("old-" + k, SNAPSHOT_MS, SNAPSHOT_MS) for k in start_keys}
     for op, k, name, t in events:
         if op == "c" and k not in state:
@@ -180,3 +180,22 @@ def test_hot_key_chunks_give_the_same_result(spark):
     assert by_time == by_time_chunked
     v_plain = rows_of(H.row_versions(snap, ch))
     assert len(v_plain) > 0
+
+
+def test_invalid_events_fail_the_run_unless_flagged(spark):
+    # The broken payload is made up for the test.
+    ev = D.decode_events(scan_change_log(log_df(spark, [envelope("c", "a"), '{"op":"x"}'])))
+    with pytest.raises(D.InvalidEventsError):
+        D.require_valid(ev)
+    assert D.require_valid(ev, on_error="flag").count() == 2
+
+
+def test_insert_conflicts_are_reported_or_fail(spark):
+    ch = changes_of(spark, [envelope("c", "a", "one"), envelope("c", "a", "two"), envelope("c", "s0", "x")])
+    snap = snapshot_df(spark, ["s0"])
+    conflicts = {(r.user_id, r.name) for r in A.insert_conflicts(snap, ch).collect()}
+    assert conflicts == {("a", "two"), ("s0", "x")}
+    rows = {r.user_id: (r.name, r.inserted) for r in A.apply_inserts(snap, ch).collect()}
+    assert rows == {"a": ("one", True), "s0": ("old-s0", False)}
+    with pytest.raises(A.ConflictError):
+        A.apply_inserts(snap, ch, on_conflict="fail")

@@ -94,3 +94,15 @@ def test_java_hash_and_partition(spark):
     assert by_key["u1"].h == 3676 and by_key["u1"].p3 == 1
     assert by_key["polygenelubricants"].h == -2147483648 and by_key["polygenelubricants"].p3 == 2
     assert by_key["Zoë"].h == 90166 and by_key["😀"].h == 1772899
+
+
+def test_apply_plan_stays_in_the_jvm_and_partitions_by_key(spark, tables_root):
+    import os
+
+    from rowtide import jobs
+
+    df = jobs.apply_changes_job(spark, os.path.join(tables_root, "sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert "windowspecdefinition(user_id" in plan

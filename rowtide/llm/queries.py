@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rowtide
-from rowtide.llm import bpe, mixing, packed, sharding
+from rowtide.llm import bpe, exact, mixing, packed, quality, sharding, toxicity
 from rowtide.session import new_work_dir
 
 
@@ -64,3 +64,28 @@ def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "packed-tokens")
     packed.write_packed(table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return packed.read_packed(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def held_out(doc_id: str, parts: int, part: int):
+    """Whether a document is kept from training: the part of its id's checksum."""
+    return F.coalesce(F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(parts)) == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of each document, learnt from two thirds of the labels."""
+    labels = table(spark, tables_dir, "labels").where(~held_out("doc_id", 3, 1))
+    scores = quality.score_quality(table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the row that stays of all documents with its text."""
+    marked = exact.mark_duplicates(table(spark, tables_dir, "documents"), keep=[])
+    return marked.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of each document, learnt from four fifths of the labels."""
+    labels = table(spark, tables_dir, "labels").where(~held_out("doc_id", 5, 0))
+    scores = toxicity.score_toxicity(table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rowtide
-from rowtide.llm import bpe, exact, mixing, packed, quality, sharding, toxicity
+from rowtide.llm import bpe, embeddings, exact, mixing, packed, pages, quality, sharding, toxicity
 from rowtide.session import new_work_dir
 
 
@@ -89,3 +89,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "labels").where(~held_out("doc_id", 5, 0))
     scores = toxicity.score_toxicity(table(spark, tables_dir, "documents"), labels)
     return scores.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return pages.extract_text(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's links to vectors with a cosine of 0.9 or more, and its group."""
+    found = embeddings.near_duplicates(table(spark, tables_dir, "embeddings"), least=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

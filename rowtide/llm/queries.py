@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rowtide
-from rowtide.llm import bpe, embeddings, exact, mixing, packed, pages, quality, sharding, toxicity
+from rowtide.llm import bpe, embeddings, exact, mixing, near, packed, pages, quality, sharding, toxicity
 from rowtide.session import new_work_dir
 
 
@@ -100,3 +100,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vector's links to vectors with a cosine of 0.9 or more, and its group."""
     found = embeddings.near_duplicates(table(spark, tables_dir, "embeddings"), least=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return near.near_duplicates(table(spark, tables_dir, "documents"), words=4, percent=85)

@@ -148,3 +148,9 @@ def mark_duplicates(docs: DataFrame, keep: list[str]) -> DataFrame:
     carried = [F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")] if keep else []
     rows = docs.select(*carried, F.col("doc_id").cast("long").alias("doc_id"), F.sha2(body, 256).alias("text_sha256"))
     return rows.join(index.drop("key"), "text_sha256")
+
+
+def drop_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` per different text, with all its columns: the one with the smallest ``doc_id``."""
+    kept = mark_duplicates(docs, keep=docs.columns).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return kept.dropDuplicates(["text_sha256"]).select("row.*")  # rows may share an id

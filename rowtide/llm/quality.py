@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm import boosting
-from rowtide.llm.statistics import NAMES, document_statistics
+from rowtide.llm.statistics import NAMES, document_statistics, text_statistics
+from rowtide.llm.words import text_slices
 from rowtide.session import checkpoint_root
 
 TRAINING_ROWS = 50_000
@@ -48,3 +49,16 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(trees.probability(features))], ["doc_id", "score"])
 
     return stats.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, with all their columns; texts are not shuffled."""
+    trees = fit_quality(document_statistics(docs), labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, ends in text_slices(batch.column("_text")):
+                good = trees.probability(text_statistics(data, ends)) >= least
+                yield batch.slice(first, len(good)).filter(pa.array(good)).drop_columns("_text")
+
+    return docs.withColumn("_text", F.col("text")).mapInArrow(run, docs.schema)

@@ -23,8 +23,17 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(value: Column) -> Column:
-    """The payload as a VARIANT, or null when it is not one JSON object."""
-    return F.when(value.rlike(r"^\s*\{"), F.try_parse_json(value))
+    """The payload as a VARIANT, or null when it is not one JSON object and nothing else.
+
+    The parser stops after the first value, so the payload is parsed within an
+    array: text after the object then breaks the array or adds an element. Only
+    a payload that closes the array itself needs a second look.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    closes = value.rlike(r"\}\s*\]")
+    whole = ~closes | F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    return F.when(value.rlike(r"^\s*\{") & alone & whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_type(v: Column, path: str) -> Column:
@@ -37,6 +46,11 @@ def image(v: Column, which: str) -> Column:
     return F.try_variant_get(v, f"$.{which}", IMAGE_TYPE)
 
 
+def string_key(v: Column, which: str) -> Column:
+    """``userId`` of an image when it is a JSON string, else null."""
+    return F.when(json_type(v, f"$.{which}.userId") == "STRING", image(v, which).getField("userId"))
+
+
 def chosen_image(v: Column) -> Column:
     """``after`` when it is an object, else ``before``: chosen whole, never field by field."""
     after = image(v, "after")
@@ -174,6 +188,21 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of a timestamp's hour in UTC."""
+    return F.timestamp_micros((F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3_600_000_000)).cast("bigint"))
+
+
+def utc_moment(text: str) -> Column:
+    """A moment given as date and time in UTC."""
+    return F.lit(f"{text}Z").cast("timestamp")
+
+
 def batch_of(log_ts: Column) -> Column:
     """Batch number of a record: whole minutes from the epoch to its append time."""
     return F.floor(F.unix_micros(log_ts) / F.lit(60_000_000)).cast("bigint")

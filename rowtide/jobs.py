@@ -190,7 +190,7 @@ def state_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_
     their order when the rest are left out; the cut is pushed into the scan.
     """
     records = read_change_log(spark, _path(tables_dir, "change_log")).where(
-        F.col("log_ts") < F.lit(as_of).cast("timestamp"))
+        F.col("log_ts") < E.utc_moment(as_of))
     return A.state_as_of(snapshot(spark, tables_dir), log_changes(spark, tables_dir, records), as_of)
 
 
@@ -201,7 +201,7 @@ def row_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_live_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live rows and effective changes per day of append time."""
-    days = log_records(spark, tables_dir).select(F.to_date("log_ts").alias("day"))
+    days = log_records(spark, tables_dir).select(E.utc_day(F.col("log_ts")).alias("day"))
     return H.daily_live_rows(snapshot(spark, tables_dir), log_changes(spark, tables_dir), days)
 
 
@@ -528,7 +528,7 @@ def _drain_log_into_store(spark: SparkSession, tables_dir: str, purpose: str) ->
     work = new_work_dir(spark, purpose)
     store = TableStore(spark, f"{work}/store", snapshot(spark, tables_dir))
     schema = read_change_log(spark, _path(tables_dir, "change_log")).schema
-    stream = S.read_log_stream(spark, tables_dir, schema, file_glob="change_log.parquet")
+    stream = S.read_log_stream(spark, _path(tables_dir, "change_log"), schema)
     q = S.stream_apply(stream, store, f"{work}/checkpoint", trigger={"availableNow": True})
     q.awaitTermination()
     return store
@@ -554,7 +554,7 @@ def stream_dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-dead-letter")
     store = TableStore(spark, f"{work}/store", snapshot(spark, tables_dir))
     schema = read_change_log(spark, _path(tables_dir, "change_log")).schema
-    stream = S.read_log_stream(spark, tables_dir, schema, file_glob="change_log.parquet")
+    stream = S.read_log_stream(spark, _path(tables_dir, "change_log"), schema)
     S.dead_letter_stream(stream, store, f"{work}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     errors = store.errors(S.ERRORS_SCHEMA)
     return errors.select(*S.ERROR_COLUMNS)

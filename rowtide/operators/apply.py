@@ -250,7 +250,7 @@ def effects_and_hot_keys(
     if seq is None and tuple(order) == ARRIVAL:
         seq = "arrival"
     hot = find_hot_keys(both, ["user_id"], hot_rows)
-    if hot and seq is None:
+    if hot is not None and seq is None:
         both = with_sequence(both, ["user_id", *scan_order], "_order_seq")
         seq = "_order_seq"
     scanned = keyed_scan(
@@ -259,7 +259,7 @@ def effects_and_hot_keys(
             last_before("last_cd", F.when(F.col("op").isin(spec.OP_CREATE, spec.OP_DELETE, SNAPSHOT_OP), F.col("op"))),
             last_before("_started", F.when(F.col("_is_mark") == 1, F.lit(True))),
         ],
-        chunk_rows=chunk_rows, hot_keys=hot,
+        chunk_rows=chunk_rows, hot_keys=hot, detect=False,
     )
     live_before = F.coalesce(F.col("last_cd").isin(spec.OP_CREATE, SNAPSHOT_OP), F.lit(False))
     out = (
@@ -282,7 +282,7 @@ def second_pass(
     scanned: DataFrame,
     order: Sequence[str],
     values,
-    hot_keys: list[tuple],
+    hot_keys: DataFrame | None,
     seq: str = "arrival",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
@@ -292,7 +292,7 @@ def second_pass(
     """
     scanned = scanned.withColumn("_mark_first", 1 - F.col("_is_mark"))
     out = keyed_scan(scanned, ["user_id"], ["_mark_first", *order], seq, values, chunk_rows=chunk_rows,
-                     hot_keys=hot_keys)
+                     hot_keys=hot_keys, detect=False)
     return out.drop("_mark_first")
 
 
@@ -377,7 +377,7 @@ def bulk_apply(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def state_as_of(snapshot: DataFrame, changes: DataFrame, as_of) -> DataFrame:
     """The table as it stood at append time ``as_of``: only events appended before it apply."""
-    return apply_changes(snapshot, changes.where(F.col("log_ts") < F.lit(as_of).cast("timestamp")))
+    return apply_changes(snapshot, changes.where(F.col("log_ts") < E.utc_moment(as_of)))
 
 
 __all__ = [

@@ -187,8 +187,7 @@ def key_changing_updates(records: DataFrame) -> DataFrame:
     """Updates whose before and after images name different user keys."""
     objs = parsed_objects(records)
     v = F.col("_v")
-    before = E.image(v, "before").getField("userId")
-    after = E.image(v, "after").getField("userId")
+    before, after = E.string_key(v, "before"), E.string_key(v, "after")
     rows = objs.select("arrival", E.op(v).alias("op"), before.alias("before_key"), after.alias("after_key"))
     return rows.where(
         (F.col("op") == spec.OP_UPDATE)

@@ -113,7 +113,7 @@ def daily_live_rows(snapshot: DataFrame, changes: DataFrame, record_days: DataFr
     ``record_days`` holds the ``day`` of every record; the report covers each
     day from its first to its last, days without valid events included.
     """
-    eff = A.effects(snapshot, changes).withColumn("day", F.to_date("log_ts"))
+    eff = A.effects(snapshot, changes).withColumn("day", E.utc_day(F.col("log_ts")))
     op, took = F.col("op"), F.col("took_effect")
     per_day = eff.groupBy("day").agg(
         F.sum((took & (op == spec.OP_CREATE)).cast("long")).alias("inserted"),

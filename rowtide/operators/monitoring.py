@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide import spec
-from rowtide.functions.envelope import batch_of
+from rowtide.functions.envelope import batch_of, utc_hour
 
 def _one():
     return F.lit(1).cast("long")
@@ -74,7 +74,7 @@ def approx_distinct_users_hourly(valid: DataFrame, lg_k: int = 14) -> DataFrame:
     when an hour has many users; sketches merge map-side, so each task ships
     one sketch per hour.
     """
-    h = valid.withColumn("hour", F.date_trunc("hour", "log_ts"))
+    h = valid.withColumn("hour", utc_hour(F.col("log_ts")))
     return h.groupBy("hour").agg(
         F.count(_one()).alias("events"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_users"),

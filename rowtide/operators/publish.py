@@ -27,7 +27,7 @@ def route_by_key(keys: DataFrame, partitions: int = spec.TOPIC_PARTITIONS) -> Da
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``record_key`` (the producer's key: after.userId, else before.userId) and ``reject_reason``."""
     v = E.parse(F.col("line"))
-    key = E.chosen_image(v).getField("userId")
+    key = F.when(E.image(v, "after").isNotNull(), E.string_key(v, "after")).otherwise(E.string_key(v, "before"))
     reason = F.when(v.isNull(), F.lit(spec.MALFORMED)).when(key.isNull(), F.lit(spec.NO_KEY))
     return lines.withColumn("record_key", key).withColumn("reject_reason", reason)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.envelope import batch_of
+from rowtide.functions.envelope import batch_of, utc_day
 
 def _one():
     return F.lit(1).cast("long")
@@ -73,7 +73,7 @@ def retry_summary(batch_runs: DataFrame) -> DataFrame:
 
 def metrics_history_daily(batch_runs: DataFrame) -> DataFrame:
     """Per (query, UTC day of logging): successful batches, failures, records, durations, retries."""
-    a = attempts(batch_runs).withColumn("day", F.to_date("logged_at"))
+    a = attempts(batch_runs).withColumn("day", utc_day(F.col("logged_at")))
     ok = F.col("status") == SUCCESS
     return a.groupBy("query_id", "day").agg(
         F.countDistinct(F.when(ok, F.col("batch_id"))).alias("batches"),

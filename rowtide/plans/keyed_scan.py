@@ -29,9 +29,6 @@ from rowtide.plans.sequence import with_sequence
 
 DEFAULT_HOT_ROWS = 1_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
-# Upper bound on the number of keys that get chunked; it bounds the broadcast
-# list of hot keys. A hot key beyond it is still scanned correctly, unchunked.
-DEFAULT_MAX_HOT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -61,25 +58,14 @@ def key_total(name: str, value: Column) -> Running:
     return Running(name, "total", value)
 
 
-def find_hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> list[tuple]:
-    """Keys with at least ``hot_rows`` rows, hottest first, at most ``max_hot_keys`` of them.
+def find_hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame | None:
+    """All keys with at least ``hot_rows`` rows, or None if there is none.
 
-    One aggregation, combined map-side; only the hot keys reach the driver.
+    One aggregation, combined map-side. The keys stay a DataFrame of any length;
+    the driver only learns whether there is one.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ks_n"))
-    hot = (
-        counts.where(F.col("_ks_n") >= F.lit(hot_rows))
-        .orderBy(F.col("_ks_n").desc(), *keys)
-        .limit(max_hot_keys)
-        .select(*keys)
-        .collect()
-    )
-    return [tuple(r) for r in hot]
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ks_n")).where(F.col("_ks_n") >= F.lit(hot_rows)).select(*keys)
+    return None if hot.isEmpty() else hot
 
 
 def keyed_scan(
@@ -90,24 +76,24 @@ def keyed_scan(
     values: Sequence[Running],
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    hot_keys: list[tuple] | None = None,
+    hot_keys: DataFrame | None = None,
+    detect: bool = True,
 ) -> DataFrame:
     """Add one column per ``values`` entry, computed per ``keys`` in ``order``.
 
     ``seq`` is a dense, non-decreasing number along ``order`` over all rows
     (the arrival sequence, for instance); it only decides chunk boundaries.
-    ``hot_keys`` may pass a list from ``find_hot_keys`` to skip detection.
+    With ``detect=False``, ``hot_keys`` is what ``find_hot_keys`` returned before.
     With no hot key the scan is one window partitioned by key. With no
     ``keys`` the whole table is one key and is always chunked.
     """
     keys = list(keys)
     order = list(order)
+    if keys and hot_keys is None and detect:
+        hot_keys = find_hot_keys(df, keys, hot_rows)
     if keys and hot_keys is None:
-        hot_keys = find_hot_keys(df, keys, hot_rows, max_hot_keys)
-    if keys and not hot_keys:
         return _plain_scan(df, keys, order, values)
-    return _chunked_scan(df, keys, order, seq, values, chunk_rows, hot_keys or [])
+    return _chunked_scan(df, keys, order, seq, values, chunk_rows, hot_keys)
 
 
 def keyed_scan_in_order(
@@ -117,7 +103,6 @@ def keyed_scan_in_order(
     values: Sequence[Running],
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """``keyed_scan`` for an order with no ready sequence number.
 
@@ -126,8 +111,8 @@ def keyed_scan_in_order(
     plain keyed window and needs none. ``order`` must be total within a key.
     """
     keys, order = list(keys), list(order)
-    hot = find_hot_keys(df, keys, hot_rows, max_hot_keys)
-    if not hot:
+    hot = find_hot_keys(df, keys, hot_rows)
+    if hot is None:
         return _plain_scan(df, keys, order, values)
     numbered = with_sequence(df, [*keys, *order], "_ks_seq")
     return _chunked_scan(numbered, keys, order, "_ks_seq", values, chunk_rows, hot).drop("_ks_seq")
@@ -137,7 +122,7 @@ def _within(kind: str, col: Column, before, after, whole) -> Column:
     if kind == "last":
         return F.last(col, ignorenulls=True).over(before)
     if kind == "next":
-        return F.first(col, ignorenulls=True).over(after)
+        return F.last(col, ignorenulls=True).over(after)
     if kind == "max":
         return F.max(col).over(before)
     if kind == "sum":
@@ -150,7 +135,8 @@ def _within(kind: str, col: Column, before, after, whole) -> Column:
 def _plain_scan(df: DataFrame, keys, order, values) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, what follows a row comes before it: a growing frame, which takes linear time.
+    after = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     out = df
     for r in values:
@@ -163,10 +149,7 @@ def _chunked_scan(df: DataFrame, keys, order, seq, values, chunk_rows, hot_keys)
     for i, r in enumerate(values):
         inputs = inputs.withColumn(f"_ks_in{i}", r.value)
     if keys:
-        key_schema = df.select(*keys).schema
-        # At most max_hot_keys rows: a bounded broadcast.
-        hot = df.sparkSession.createDataFrame(hot_keys, key_schema).withColumn("_ks_hot", F.lit(True))
-        marked = inputs.join(F.broadcast(hot), keys, "left").withColumn(
+        marked = inputs.join(hot_keys.withColumn("_ks_hot", F.lit(True)), keys, "left").withColumn(
             "_ks_hot", F.coalesce(F.col("_ks_hot"), F.lit(False))
         )
     else:
@@ -180,7 +163,7 @@ def _chunked_scan(df: DataFrame, keys, order, seq, values, chunk_rows, hot_keys)
 
     w = Window.partitionBy(*part).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*part)
     scanned = marked
     for i, r in enumerate(values):
@@ -203,7 +186,7 @@ def _chunked_scan(df: DataFrame, keys, order, seq, values, chunk_rows, hot_keys)
 
     cw = Window.partitionBy(*keys).orderBy("_ks_chunk") if keys else Window.orderBy("_ks_chunk")
     c_before = cw.rowsBetween(Window.unboundedPreceding, -1)
-    c_after = cw.rowsBetween(1, Window.unboundedFollowing)
+    c_after = Window.partitionBy(*(keys or [])).orderBy(F.desc("_ks_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     c_whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
     carries = []
     for i, r in enumerate(values):
@@ -211,7 +194,7 @@ def _chunked_scan(df: DataFrame, keys, order, seq, values, chunk_rows, hot_keys)
         if r.kind == "last":
             c = F.last(s, ignorenulls=True).over(c_before)
         elif r.kind == "next":
-            c = F.first(s, ignorenulls=True).over(c_after)
+            c = F.last(s, ignorenulls=True).over(c_after)
         elif r.kind == "max":
             c = F.max(s).over(c_before)
         elif r.kind == "sum":

@@ -6,7 +6,8 @@ Layout under ``root``:
 * ``ledger/query=<id>/batch=<b>/`` - one row per committed batch: query id,
   batch id, the version it produced, records and commit time;
 * ``errors/query=<id>/batch=<b>/`` - invalid events set aside by a batch;
-* ``metrics/query=<id>/batch=<b>/`` - one metrics row per batch attempt outcome.
+* ``applied/query=<id>/batch=<b>/`` - partition and offset of each record the batch took in;
+* ``metrics/query=<id>/batch=<b>/status=<s>/`` - one metrics row per outcome of a batch.
 
 A batch is committed when its ledger row exists. Every write goes to a folder
 named by the batch, in overwrite mode, so a batch that is run again after a
@@ -32,6 +33,13 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+APPLIED_SCHEMA = T.StructType([
+    T.StructField("log_partition", T.IntegerType()),
+    T.StructField("log_offset", T.LongType()),
+    T.StructField("query_id", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 METRICS_SCHEMA = T.StructType([
     T.StructField("query_id", T.StringType()),
     T.StructField("batch_id", T.LongType()),
@@ -76,8 +84,23 @@ class TableStore:
         return _read(self.spark, f"{self.root}/errors", schema)
 
     def is_committed(self, query_id: str, batch_id: int) -> bool:
-        hit = self.ledger().where((F.col("query_id") == query_id) & (F.col("batch_id") == batch_id)).limit(1)
-        return bool(hit.collect())
+        return not _read(self.spark, self._batch_dir("ledger", query_id, batch_id), LEDGER_SCHEMA).isEmpty()
+
+    def write_applied(self, records: DataFrame, query_id: str, batch_id: int) -> None:
+        """Note the records of a batch; they count once the batch is committed."""
+        noted = records.select("log_partition", "log_offset", F.lit(query_id).alias("query_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        noted.sort("log_offset").write.mode("overwrite").parquet(self._batch_dir("applied", query_id, batch_id))
+
+    def not_applied(self, records: DataFrame) -> DataFrame:
+        """``records`` without those that a committed batch took in before.
+
+        Only noted records within the offsets at hand are read.
+        """
+        low, high = records.agg(F.min("log_offset"), F.max("log_offset")).first()
+        noted = _read(self.spark, f"{self.root}/applied", APPLIED_SCHEMA).where(F.col("log_offset").between(low, high))
+        committed = self.ledger().select("query_id", "batch_id")
+        seen = noted.join(committed, ["query_id", "batch_id"], "left_semi")
+        return records.join(seen, ["log_partition", "log_offset"], "left_anti")
 
     def committed_version(self) -> int:
         row = self.ledger().agg(F.max("version").alias("v")).collect()[0]
@@ -105,5 +128,5 @@ class TableStore:
     def record_metrics(self, row: dict) -> None:
         values = [tuple(row.get(f.name) for f in METRICS_SCHEMA.fields)]
         self.spark.createDataFrame(values, METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self._batch_dir("metrics", row["query_id"], row["batch_id"])
+            f"{self._batch_dir('metrics', row['query_id'], row['batch_id'])}/status={row['status']}"
         )

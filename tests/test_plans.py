@@ -106,3 +106,11 @@ def test_apply_plan_stays_in_the_jvm_and_partitions_by_key(spark, tables_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "windowspecdefinition(user_id" in plan
+
+
+def test_value_after_takes_linear_time_and_survives_chunks(spark):
+    df = spark.range(30_000).select(F.lit("k").alias("k"), F.col("id").alias("seq"), F.when(F.col("id") % 7 == 0, F.col("id")).alias("v"))
+    for chunk_rows in (10**9, 1000):
+        out = keyed_scan(df, ["k"], ["seq"], "seq", [next_after("n", F.col("v"))], hot_rows=10, chunk_rows=chunk_rows)
+        wrong = out.where(~F.col("n").eqNullSafe(F.when((F.floor(F.col("seq") / 7) + 1) * 7 < 30_000, (F.floor(F.col("seq") / 7) + 1) * 7)))
+        assert wrong.count() == 0

@@ -24,7 +24,8 @@ from rowtide.llm.words import SPACE, hashes, text_slices
 # How byte-level BPE vocabularies of this kind split a text before merging:
 # contractions, words, numbers, other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_PIECES = 3_000_000
+MEMO_PIECES = 1_500_000
+BYTES_AT_ONCE = (1 << 21) - 1
 PIECES_AT_ONCE = 1000
 
 
@@ -111,7 +112,7 @@ class PieceEncoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of the column: the ids of its texts end to end, and the number of ids of each text."""
-        for _, data, text_ends in text_slices(texts):
+        for _, data, text_ends in text_slices(texts, BYTES_AT_ONCE):
             starts = piece_starts(data, text_ends)
             if not len(starts):
                 yield np.zeros(0, np.int32), np.zeros(len(text_ends) - 1, np.int64)

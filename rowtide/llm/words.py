@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = (1 << 20) - 1  # several arrays of eight bytes per byte of text are held
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -39,8 +39,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Slices of a string column of about ``BYTES_AT_ONCE``, never splitting a text.
+def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = BYTES_AT_ONCE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices of a string column of about ``size`` bytes, never splitting a text.
 
     Yields the index of the first text, the bytes, and the texts' ends in them,
     with a leading 0. A null is an empty text.
@@ -54,7 +54,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BYTES_AT_ONCE, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 

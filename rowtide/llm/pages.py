@@ -146,7 +146,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         if total <= 0:
             total, start = 0.0, k
         words = weights.get(word_class(block), -1.0 if block.aside else 1.0)
-        total += words * (block.text.count(" ") + 1) + 0.1 * sum(weights.get(t, 0.0) for t in block.tags)
+        count = 1 if block.aside else block.text.count(" ") + 1  # a long advert does not end the article
+        total += words * count + 0.1 * sum(weights.get(t, 0.0) for t in block.tags)
         if total > best:
             best, best_range = total, (start, k + 1)
     return "\n".join(b.text for b in found[slice(*best_range)] if not b.aside)

@@ -55,7 +55,9 @@ def suspicious_words(text: str, words: set[str]) -> set[str]:
     found = {w for w in words if not w.isalpha() and (_swapped.search(w.rstrip(EDGE)) or _cut_up.search(w))}
     if _repeated.search(text):
         found |= {w for w in words if _repeated.search(w)}
-    return found | set(_spaced.findall(text))
+    for run in _spaced.findall(text):  # a word of one letter may stand next to the spaced one
+        found |= {run, run[2:], run[:-2]}
+    return found
 
 
 class Letters:

@@ -40,6 +40,7 @@ LOOK_ALIKES = {
 SEPARATORS = ".-_*~/"
 EDGE = ".,;:!?\"'()[]«»¿¡…“”"
 MOST_LETTERS = 40
+TRAINING_ROWS = 20_000
 PREFIXES = (4, 5, 6)
 
 # What hints at a disguise: a look-alike next to a letter, signs between single letters,
@@ -153,14 +154,18 @@ def trigrams(words: Counter[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["three", "n"])
 
 
-def learn_terms(docs: DataFrame, labels: DataFrame, least_share: float = 0.02, least_docs: int = 6, most_terms: int = 2000) -> dict[str, float]:
+def learn_terms(docs: DataFrame, labels: DataFrame, least_share: float = 0.02, least_docs: int = 6, most_terms: int = 2000, training_rows: int = TRAINING_ROWS) -> dict[str, float]:
     """Terms that mark toxic documents, with the probability that a document with the term is toxic.
 
     A term must occur in ``least_docs`` toxic documents and in ``least_share`` of
     them, and most documents with it must be toxic. Of more than ``most_terms``
-    such terms, those in most toxic documents are kept.
+    such terms, those in most toxic documents are kept. If there are more than
+    ``training_rows`` labels, a random sample of about that size is used; it is
+    small enough to send to every task, so no text is shuffled.
     """
     usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    share = min(1.0, training_rows / max(1, usable.count()))
+    usable = usable.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
@@ -173,7 +178,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame, least_share: float = 0.02, l
                 seen.clear()
         yield term_counts(seen)
 
-    counts = docs.select("doc_id", "text").join(usable, "doc_id").select("text", "toxic").mapInArrow(run, "term string, clean bigint, toxic bigint")
+    counts = docs.select("doc_id", "text").join(F.broadcast(usable), "doc_id").select("text", "toxic").mapInArrow(run, "term string, clean bigint, toxic bigint")
     found = usable.agg(F.sum("toxic")).first()[0] or 0
     marks = (
         counts.groupBy("term")

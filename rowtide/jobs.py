@@ -66,6 +66,47 @@ def log_changes(spark: SparkSession, tables_dir: str, records: DataFrame | None
     return A.change_rows(D.valid_events(numbered))
 
 
+def decoded(records: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the decoded records, each payload parsed once.
+
+    Without the row id, filters on decoded fields would move below the
+    decoding and repeat all of it.
+    """
+    events = D.decode_events(records).select(*columns, F.monotonically_increasing_id().alias("_row"))
+    return events.where(F.col("_row") >= 0).drop("_row")
+
+
+def ordered_changes(
+    spark: SparkSession, tables_dir: str, records: DataFrame | None = None, once: bool = False
+) -> DataFrame:
+    """Valid change rows of the log that know their order but are not numbered.
+
+    ``arrival`` is a record's place itself (append time, partition, offset), so
+    each key sorts its own events after one shuffle by key. An exported copy
+    follows right after its original and leaves the table as it is; results
+    that count events need ``once=True``, which removes copies.
+    """
+    if records is None:
+        records = read_change_log(spark, _path(tables_dir, "change_log"))
+    slim = decoded(records, *APPLY_INPUT)
+    if once:
+        slim = slim.distinct()
+    return A.change_rows(D.valid_events(slim.withColumn("arrival", F.struct(*ARRIVAL_ORDER))))
+
+
+def report_events(spark: SparkSession, tables_dir: str, *columns: str, valid: bool = True) -> DataFrame:
+    """Decoded events, each record once, reduced to its place and the ``columns`` a report reads."""
+    needed = dict.fromkeys(["log_partition", "log_offset", *columns, "error_reason"])
+    events = decoded(read_change_log(spark, _path(tables_dir, "change_log")), *needed)
+    events = D.valid_events(events) if valid else events
+    return events.select("log_partition", "log_offset", *columns).distinct()
+
+
+def log_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user key of every record, repeated as in the log."""
+    return D.decode_events(read_change_log(spark, _path(tables_dir, "change_log"))).select("user_id")
+
+
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "user_snapshot").select(*TARGET)
 
@@ -124,12 +165,12 @@ def define_target_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event counts by partition, op and validation outcome."""
-    return D.validate_events(log_events(spark, tables_dir))
+    return D.validate_events(report_events(spark, tables_dir, "op", "error_reason", valid=False))
 
 
 def schema_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload fields the event schema does not know."""
-    return D.schema_drift(log_records(spark, tables_dir))
+    return D.schema_drift(read_change_log(spark, _path(tables_dir, "change_log")))
 
 
 def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,37 +188,37 @@ def key_changing_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user table after the whole change log, in per-key arrival order."""
-    return A.apply_changes(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+    return A.apply_changes(snapshot(spark, tables_dir), ordered_changes(spark, tables_dir))
 
 
 def net_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One net change per touched key."""
-    return H.net_changes(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+    return H.net_changes(snapshot(spark, tables_dir), ordered_changes(spark, tables_dir, once=True))
 
 
 def apply_inserts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user table after only the creates, inserted rows flagged."""
-    return A.apply_inserts(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+    return A.apply_inserts(snapshot(spark, tables_dir), ordered_changes(spark, tables_dir))
 
 
 def apply_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user table after only the updates, updated rows flagged."""
-    return A.apply_updates(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+    return A.apply_updates(snapshot(spark, tables_dir), ordered_changes(spark, tables_dir))
 
 
 def apply_deletes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user table after only the deletes."""
-    return A.apply_deletes(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+    return A.apply_deletes(snapshot(spark, tables_dir), ordered_changes(spark, tables_dir))
 
 
 def apply_in_event_time_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user table with each key's events applied in event-time order."""
-    return A.apply_in_event_time_order(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+    return A.apply_in_event_time_order(snapshot(spark, tables_dir), ordered_changes(spark, tables_dir))
 
 
 def bulk_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user table after minute batches, each key's batch events in event-time order."""
-    return A.bulk_apply(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+    return A.bulk_apply(snapshot(spark, tables_dir), ordered_changes(spark, tables_dir))
 
 
 STATE_AS_OF = "2026-03-15 00:00:00"
@@ -186,12 +227,11 @@ STATE_AS_OF = "2026-03-15 00:00:00"
 def state_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_OF) -> DataFrame:
     """The user table as it stood at an append-time moment (UTC).
 
-    Arrival ranks by append time first, so the records before the moment keep
-    their order when the rest are left out; the cut is pushed into the scan.
+    The cut is pushed into the scan.
     """
     records = read_change_log(spark, _path(tables_dir, "change_log")).where(
         F.col("log_ts") < E.utc_moment(as_of))
-    return A.state_as_of(snapshot(spark, tables_dir), log_changes(spark, tables_dir, records), as_of)
+    return A.state_as_of(snapshot(spark, tables_dir), ordered_changes(spark, tables_dir, records), as_of)
 
 
 def row_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +241,7 @@ def row_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_live_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live rows and effective changes per day of append time."""
-    days = log_records(spark, tables_dir).select(E.utc_day(F.col("log_ts")).alias("day"))
+    days = read_change_log(spark, _path(tables_dir, "change_log")).select(E.utc_day(F.col("log_ts")).alias("day"))
     return H.daily_live_rows(snapshot(spark, tables_dir), log_changes(spark, tables_dir), days)
 
 
@@ -213,7 +253,7 @@ def user_lifecycles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows added, removed or changed by the whole log."""
     old = snapshot(spark, tables_dir)
-    return H.snapshot_diff(old, A.apply_changes(old, log_changes(spark, tables_dir)))
+    return H.snapshot_diff(old, A.apply_changes(old, ordered_changes(spark, tables_dir)))
 
 
 def orphan_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,12 +351,12 @@ def enrich_with_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def lookup_miss_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rate of profile-lookup misses."""
-    return Q.lookup_miss_report(D.valid_events(log_events(spark, tables_dir)), profiles(spark, tables_dir))
+    return Q.lookup_miss_report(report_events(spark, tables_dir, "log_ts", "user_id"), profiles(spark, tables_dir))
 
 
 def case_colliding_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys that differ only in case or surrounding white space."""
-    return Q.case_colliding_keys(log_events(spark, tables_dir), snapshot(spark, tables_dir))
+    return Q.case_colliding_keys(log_keys(spark, tables_dir), snapshot(spark, tables_dir))
 
 
 def redelivered_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,37 +369,39 @@ def redelivered_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute counts of records, outcomes, ops and keys."""
-    return M.batch_metrics(log_events(spark, tables_dir))
+    return M.batch_metrics(
+        report_events(spark, tables_dir, "log_ts", "op", "user_id", "error_reason", valid=False))
 
 
 def partition_skew_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How records spread over topic partitions."""
-    return M.partition_skew(log_records(spark, tables_dir))
+    records = read_change_log(spark, _path(tables_dir, "change_log"))
+    return M.partition_skew(records.select("log_partition", "log_offset", "record_key").distinct())
 
 
 def hot_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten keys with the most valid events."""
-    return M.hot_keys(D.valid_events(log_events(spark, tables_dir)))
+    return M.hot_keys(report_events(spark, tables_dir, "user_id"))
 
 
 def approx_distinct_users_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct users with valid changes per hour."""
-    return M.approx_distinct_users_hourly(D.valid_events(log_events(spark, tables_dir)))
+    return M.approx_distinct_users_hourly(report_events(spark, tables_dir, "log_ts", "user_id"))
 
 
 def approx_delivery_lag_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated delivery-lag percentiles per partition."""
-    return M.approx_delivery_lag_quantiles(D.valid_events(log_events(spark, tables_dir)))
+    return M.approx_delivery_lag_quantiles(report_events(spark, tables_dir, "log_ts", "event_ts"))
 
 
 def approx_heavy_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys holding at least 1% of valid changes."""
-    return M.approx_heavy_keys(D.valid_events(log_events(spark, tables_dir)))
+    return M.approx_heavy_keys(report_events(spark, tables_dir, "user_id"))
 
 
 def delivery_lag_by_partition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact delivery lag per partition."""
-    return M.delivery_lag_by_partition(D.valid_events(log_events(spark, tables_dir)))
+    return M.delivery_lag_by_partition(report_events(spark, tables_dir, "log_ts", "event_ts"))
 
 
 # ---- run metrics and the ledger -----------------------------------------------
@@ -412,7 +454,9 @@ def ledger_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uncommitted_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute batches of the log that the ledger does not hold."""
-    return R.uncommitted_batches(log_records(spark, tables_dir), ledger(spark, tables_dir))
+    records = read_change_log(spark, _path(tables_dir, "change_log"))
+    once = records.select("log_partition", "log_offset", "log_ts").distinct()
+    return R.uncommitted_batches(once, ledger(spark, tables_dir))
 
 
 def resume_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -485,7 +529,7 @@ def batch_apply_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic partition of every key seen in the log."""
-    return P.route_by_key(log_events(spark, tables_dir))
+    return P.route_by_key(log_keys(spark, tables_dir))
 
 
 def misrouted_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide import spec
 from rowtide.functions import envelope as E
@@ -72,10 +73,14 @@ def last_cd_before(
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Add ``last_cd``: the op of the key's last earlier ``c`` or ``d`` (or snapshot mark)."""
+    """Add ``last_cd``: the op of the key's last earlier ``c`` or ``d`` (or snapshot mark).
+
+    ``arrival`` is a dense number or, in a log that was not numbered, a struct in arrival order.
+    """
     marks = F.when(F.col("op").isin(spec.OP_CREATE, spec.OP_DELETE, SNAPSHOT_OP), F.col("op"))
     values = [last_before("last_cd", marks)]
-    if seq is None and tuple(order) != ARRIVAL:
+    ranked = not isinstance(changes.schema["arrival"].dataType, StructType)
+    if seq is None and (tuple(order) != ARRIVAL or not ranked):
         return keyed_scan_in_order(changes, ["user_id"], list(order), values, hot_rows=hot_rows, chunk_rows=chunk_rows)
     return keyed_scan(
         changes, ["user_id"], list(order), seq or "arrival", values, hot_rows=hot_rows, chunk_rows=chunk_rows,

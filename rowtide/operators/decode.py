@@ -198,7 +198,10 @@ def key_changing_updates(records: DataFrame) -> DataFrame:
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """Fields the event schema does not know, per scope, with record counts and first sighting."""
+    """Fields the event schema does not know, per scope, with record counts and first sighting.
+
+    Copies of a record count once: only the unknown fields found are shuffled to tell.
+    """
     objs = parsed_objects(records)
     v = F.col("_v")
     envelope_keys = F.json_object_keys(F.col("value"))
@@ -215,7 +218,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
         F.transform(F.coalesce(F.array_except(before_keys, known_img), F.array().cast("array<string>")), lambda f: F.struct(F.lit("before").alias("scope"), f.alias("field"))),
         F.transform(F.coalesce(F.array_except(after_keys, known_img), F.array().cast("array<string>")), lambda f: F.struct(F.lit("after").alias("scope"), f.alias("field"))),
     )
-    found = objs.select("log_partition", "log_offset", "log_ts", F.explode(scoped).alias("f"))
+    found = objs.select("log_partition", "log_offset", "log_ts", F.explode(scoped).alias("f")).distinct()
     return found.groupBy(F.col("f.scope").alias("scope"), F.col("f.field").alias("field")).agg(
         F.count(F.lit(1)).alias("records"), F.min("log_ts").alias("first_seen")
     )

@@ -108,7 +108,8 @@ def keyed_scan_in_order(
 
     The dense sequence that places chunk boundaries (a range shuffle on keys
     and order) is built only when some key is hot; otherwise the scan is a
-    plain keyed window and needs none. ``order`` must be total within a key.
+    plain keyed window and needs none. Rows of a key that are equal on ``order``
+    must be copies of each other.
     """
     keys, order = list(keys), list(order)
     hot = find_hot_keys(df, keys, hot_rows)

@@ -31,6 +31,11 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("log_partition", T.IntegerType()),
 ])
 
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("log_partition", T.IntegerType()),
+    T.StructField("end_offset", T.LongType()),
+])
+
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Files landing under ``folder`` as (file_path, text) rows, one per file."""
@@ -66,9 +71,10 @@ def apply_files_stream(files: DataFrame, store: TableStore, checkpoint: str, tri
 class TopicPublisher:
     """``foreachBatch`` function publishing a batch of landing files to a Parquet topic folder.
 
-    Offsets continue from the topic's current end in each partition. A batch
-    is written to its own folder and recorded in a ledger afterwards; a rerun
-    of a recorded batch publishes nothing.
+    A batch is written to its own folder and then recorded in a ledger with
+    the end offset of each partition it wrote to. Offsets continue from the
+    recorded ends, so a batch that stopped before its record takes the same
+    offsets again; a rerun of a recorded batch publishes nothing.
     """
 
     def __init__(self, root: str, checkpoint: str, partitions: int = spec.TOPIC_PARTITIONS, file_name=None):
@@ -87,29 +93,28 @@ class TopicPublisher:
         ])
         return _read(spark, f"{self.root}/rejects", schema)
 
-    def _done(self, spark: SparkSession, qid: str, batch_id: int) -> bool:
-        ledger = _read(spark, f"{self.root}/ledger", T.StructType([
-            T.StructField("query_id", T.StringType()), T.StructField("batch_id", T.LongType())]))
-        return bool(ledger.where((F.col("query_id") == qid) & (F.col("batch_id") == batch_id)).limit(1).collect())
+    def ledger(self, spark: SparkSession, where: str = "") -> DataFrame:
+        return _read(spark, f"{self.root}/ledger/{where}", LEDGER_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         qid = _query_id(spark, self.checkpoint)
-        if self._done(spark, qid, batch_id):
+        where = f"query={qid}/batch={batch_id}"
+        if not self.ledger(spark, where).isEmpty():
             return
         kept: list = []
         lines = lines_of(batch, self.file_name, kept).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not lines.limit(1).collect():
                 return
-            ends = self.topic(spark).groupBy("log_partition").agg((F.max("log_offset") + 1).alias("_base"))
+            ends = self.ledger(spark).groupBy("log_partition").agg(F.max("end_offset").alias("_base"))
             records = P.publish_records(lines, self.partitions).join(F.broadcast(ends), "log_partition", "left")
             records = records.withColumn("log_offset", F.col("log_offset") + F.coalesce("_base", F.lit(0)))
-            where = f"query={qid}/batch={batch_id}"
             records.select(*RECORD_COLUMNS).repartition("log_partition").sortWithinPartitions(
                 "log_partition", "log_offset").write.mode("overwrite").parquet(f"{self.root}/topic/{where}")
             P.rejected_lines(lines).write.mode("overwrite").parquet(f"{self.root}/rejects/{where}")
-            spark.createDataFrame([(qid, int(batch_id))], "query_id string, batch_id long").write.mode(
+            written = _read(spark, f"{self.root}/topic/{where}", TOPIC_SCHEMA)
+            written.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end_offset")).coalesce(1).write.mode(
                 "overwrite").parquet(f"{self.root}/ledger/{where}")
         finally:
             lines.unpersist()

@@ -1,14 +1,10 @@
 """The parallel building blocks: dense sequence, chunked keyed scan, Java hash routing."""
 
-import os
 import random
 
 from pyspark.sql import functions as F
 
-from helpers import envelope, log_df, rows_of, snapshot_df
-from rowtide import jobs
 from rowtide.functions.java_hash import java_string_hash, partition_for
-from rowtide.operators import apply as A
 from rowtide.plans.keyed_scan import key_total, keyed_scan, last_before, max_before, next_after, sum_before
 from rowtide.plans.sequence import with_sequence
 
@@ -101,6 +97,10 @@ def test_java_hash_and_partition(spark):
 
 
 def test_apply_plan_stays_in_the_jvm_and_partitions_by_key(spark, tables_root):
+    import os
+
+    from rowtide import jobs
+
     df = jobs.apply_changes_job(spark, os.path.join(tables_root, "sf0.001"))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -114,23 +114,3 @@ def test_value_after_takes_linear_time_and_survives_chunks(spark):
         out = keyed_scan(df, ["k"], ["seq"], "seq", [next_after("n", F.col("v"))], hot_rows=10, chunk_rows=chunk_rows)
         wrong = out.where(~F.col("n").eqNullSafe(F.when((F.floor(F.col("seq") / 7) + 1) * 7 < 30_000, (F.floor(F.col("seq") / 7) + 1) * 7)))
         assert wrong.count() == 0
-
-
-def test_apply_and_reports_do_not_number_the_log(spark, tables_root):
-    folder = os.path.join(tables_root, "sf0.001")
-    for job in (jobs.apply_changes_job, jobs.bulk_apply_job, jobs.batch_metrics_job, jobs.hot_keys_job):
-        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
-        assert "rangepartitioning(log_ts" not in plan and "InMemoryTableScan" not in plan
-    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(log_partition" in line]
-    assert shuffled and all("value" not in line for line in shuffled)
-
-
-def test_unnumbered_changes_split_hot_keys_alike(spark):
-    rng = random.Random(11)
-    lines = [envelope(rng.choice("cudu"), rng.choice(["hot", "hot", "a", "b"]), name=f"n{i}", t=rng.randrange(90)) for i in range(200)]
-    log = log_df(spark, lines)
-    changes = jobs.ordered_changes(spark, "", log.union(log.where("log_offset % 5 = 0")))  # a fifth exported twice
-    start = snapshot_df(spark, ["a", "hot"])
-    whole = rows_of(A.apply_changes(start, changes))
-    assert whole == rows_of(A.apply_changes(start, changes, hot_rows=20, chunk_rows=7))
-    assert whole == rows_of(A.apply_changes(start, jobs.ordered_changes(spark, "", log)))

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.session import checkpoint_root
+
 # The letters that each look-alike sign can stand for.
 LOOK_ALIKES = {
     "0": "o",
@@ -39,7 +41,7 @@ LOOK_ALIKES = {
 }
 SEPARATORS = ".-_*~/"
 EDGE = ".,;:!?\"'()[]«»¿¡…“”"
-MOST_LETTERS = 40
+RAREST_TRIGRAM = 1 / 200_000
 TRAINING_ROWS = 20_000
 PREFIXES = (4, 5, 6)
 
@@ -75,6 +77,11 @@ class Letters:
         return -math.log((self.counts.get(before + letter, 0) + 0.1) / (self.pairs.get(before, 0) + 0.1 * self.symbols))
 
 
+@lru_cache(maxsize=4)
+def beginnings(known: frozenset[str]) -> frozenset[str]:
+    return frozenset(w[:k] for w in known for k in range(len(w) + 1))
+
+
 def restore(word: str, letters: Letters, known: frozenset[str] = frozenset()) -> str:
     """The likeliest clean reading of a disguised word, in lower case.
 
@@ -82,29 +89,31 @@ def restore(word: str, letters: Letters, known: frozenset[str] = frozenset()) ->
     two letters. Where ``known`` words can be read, the best of them is taken.
     """
     plain = re.sub(rf"[\s{re.escape(SEPARATORS)}]", "", word.lower().strip(EDGE.replace("!", "")))
-    runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", plain)][:MOST_LETTERS]
-    paths: dict[tuple[str, bool], tuple[float, str]] = {("  ", True): (0.0, "")}
-    starts = {w[:k] for w in known for k in range(len(w) + 1)}
-    for sign, times in runs:
-        reached: dict[tuple[str, bool], tuple[float, str]] = {}
-        readings = LOOK_ALIKES.get(sign, "") or sign
-        for (before, on_known), (cost, text) in paths.items():
-            for letter in readings:
-                for read in (letter, letter * 2) if times > 1 else (letter,):
+    starts = beginnings(known)
+    # A state is the last two letters and, while it can still become a known word, the whole reading.
+    # It holds the cost of its cheapest path and that path's letters as a chain, so time is linear in the length.
+    paths: dict[tuple[str, str | None], tuple[float, tuple | None]] = {("  ", ""): (0.0, None)}
+    for run in re.finditer(r"(.)\1*", plain, re.DOTALL):
+        sign, repeated = run[1], len(run[0]) > 1
+        reached: dict[tuple[str, str | None], tuple[float, tuple | None]] = {}
+        for (before, spelled), (cost, chain) in paths.items():
+            for letter in LOOK_ALIKES.get(sign, sign):
+                for read in (letter, letter * 2) if repeated else (letter,):
                     total, last = cost, before
                     for c in read:
                         total, last = total + letters.cost(last, c), last[1:] + c
-                    spelled = text + read
-                    state = (last, on_known and spelled in starts)
-                    if state not in reached or total < reached[state][0]:
-                        reached[state] = (total, spelled)
-            if sign == "!" and text:  # it may also end a sentence
-                state = (before, on_known)
-                if state not in reached or cost + 1 < reached[state][0]:
-                    reached[state] = (cost + 1, text)
+                    longer = None if spelled is None or spelled + read not in starts else spelled + read
+                    if (last, longer) not in reached or total < reached[last, longer][0]:
+                        reached[last, longer] = (total, (chain, read))
+            if sign == "!" and chain and ((before, spelled) not in reached or cost + 1 < reached[before, spelled][0]):
+                reached[before, spelled] = (cost + 1, chain)  # it may also end a sentence
         paths = reached
-    ends = [(not (on and text in known), cost + letters.cost(before, " "), text) for (before, on), (cost, text) in paths.items()]
-    return min(ends)[2] if ends else plain
+    ends = ((spelled not in known, cost + letters.cost(before, " "), chain) for (before, spelled), (cost, chain) in paths.items())
+    chain, reads = min(ends, key=lambda end: end[:2])[2], []
+    while chain:
+        chain, read = chain
+        reads.append(read)
+    return "".join(reversed(reads))
 
 
 def plain_words(text: str) -> set[str]:
@@ -123,7 +132,11 @@ def terms_of(words: Iterable[str]) -> set[str]:
 
 
 def count_letters(docs: DataFrame) -> dict[str, int]:
-    """Trigram counts over the words of all documents. A word's edges count as spaces."""
+    """Trigram counts over the words of all documents. A word's edges count as spaces.
+
+    A trigram rarer than ``RAREST_TRIGRAM`` of all counts as unseen, in a corpus of any
+    size; so no more than the inverse of that share reach the tasks.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -135,12 +148,10 @@ def count_letters(docs: DataFrame) -> dict[str, int]:
                 seen.clear()
         yield trigrams(seen)
 
-    counts = docs.select("text").mapInArrow(run, "three string, n bigint").groupBy("three").agg(F.sum("n").alias("n"))
-    # Letters beyond a fixed number of trigrams are too rare to matter for any reading.
-    return {r["three"]: r["n"] for r in counts.orderBy(F.desc("n"), "three").limit(MOST_TRIGRAMS).collect()}
-
-
-MOST_TRIGRAMS = 50_000
+    checkpoint_root(docs.sparkSession)
+    counts = docs.select("text").mapInArrow(run, "three string, n bigint").groupBy("three").agg(F.sum("n").alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return {r["three"]: r["n"] for r in counts.where(F.col("n") >= total * RAREST_TRIGRAM).collect()}
 
 
 def trigrams(words: Counter[str]) -> pa.RecordBatch:

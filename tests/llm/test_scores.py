@@ -55,3 +55,10 @@ def test_main_text(spark):
     found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     text = "A & B\nOne two three four.\nFive six seven eight\nnine ten"
     assert found == {1: text, 2: text, 3: "", 4: "", 5: ""}
+
+
+def test_a_disguised_word_of_any_length_is_read_whole():
+    letters = toxicity.Letters({"  g": 9, " gr": 9, "gro": 9, "rob": 9, "obn": 9, "bni": 9, "nik": 9, "ik ": 9})
+    assert toxicity.restore("gr0-bn1k", letters) == "grobnik"
+    assert toxicity.restore("gr0bn1k" * 20_000, letters) == "grobnik" * 20_000
+    assert toxicity.restore("--", letters) == ""

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.llm.words import SPACE, hashes, text_slices
+from rowtide.llm.words import BYTES_AT_ONCE, SPACE, hashes, text_slices
 
 # How byte-level BPE vocabularies of this kind split a text before merging:
 # contractions, words, numbers, other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_PIECES = 1_500_000
-BYTES_AT_ONCE = (1 << 21) - 1
+MEMO_PIECES = 300_000
 PIECES_AT_ONCE = 1000
+IDS_AT_ONCE = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -63,6 +63,19 @@ def piece_starts(data: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def safe_cuts(data: np.ndarray, size: int = BYTES_AT_ONCE) -> list[int]:
+    """0, the length, and between them cuts about ``size`` bytes apart, each where a token must begin."""
+    cuts, at = [0], size
+    while at < len(data):
+        window = data[at - 2 : at + size]
+        begins = np.flatnonzero(SPACE[window[2:]] & can_end(window)[1:-1])
+        if len(begins):
+            cuts.append(at + int(begins[0]))
+            at = cuts[-1]
+        at += size
+    return [*cuts, len(data)]
+
+
 class PieceEncoder:
     """Encodes columns of texts, with a memory of pieces already seen.
 
@@ -86,7 +99,9 @@ class PieceEncoder:
         if len(self.known) > MEMO_PIECES:
             self.forget()
         fresh, at = np.unique(keys, return_index=True)
-        new = ~np.isin(fresh, self.known, assume_unique=True)
+        place = np.searchsorted(self.known, fresh)
+        new = place == len(self.known)
+        new[~new] = self.known[place[~new]] != fresh[~new]
         fresh, at = fresh[new], at[new]
         if not len(fresh):
             return
@@ -112,20 +127,23 @@ class PieceEncoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of the column: the ids of its texts end to end, and the number of ids of each text."""
-        for _, data, text_ends in text_slices(texts, BYTES_AT_ONCE):
-            starts = piece_starts(data, text_ends)
-            if not len(starts):
-                yield np.zeros(0, np.int32), np.zeros(len(text_ends) - 1, np.int64)
-                continue
-            ends = np.append(starts[1:], len(data))
-            keys = hashes(data, starts, ends)
-            self.learn(data, starts, ends, keys)
-            at = np.searchsorted(self.known, keys)
-            count = self.count[at]
-            through = np.cumsum(count)
-            ids = spans(self.ids, self.first[at], count)
-            before = np.concatenate([[0], through])[np.searchsorted(starts, text_ends)]
-            yield ids, np.diff(before)
+        for _, data, text_ends in text_slices(texts):
+            cuts = safe_cuts(data)  # a slice longer than usual is a single text
+            parts = [self.encode_part(data[a:b], np.clip(text_ends, a, b) - a) for a, b in zip(cuts, cuts[1:])]
+            yield np.concatenate([ids for ids, _ in parts]), sum(count for _, count in parts)
+
+    def encode_part(self, data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = piece_starts(data, text_ends)
+        if not len(starts):
+            return np.zeros(0, np.int32), np.zeros(len(text_ends) - 1, np.int64)
+        ends = np.append(starts[1:], len(data))
+        keys = hashes(data, starts, ends)
+        self.learn(data, starts, ends, keys)
+        at = np.searchsorted(self.known, keys)
+        count = self.count[at]
+        ids = spans(self.ids, self.first[at], count)
+        before = np.concatenate([[0], np.cumsum(count)])[np.searchsorted(starts, text_ends)]
+        return ids, np.diff(before)
 
 
 @lru_cache(maxsize=1)
@@ -160,8 +178,11 @@ def encode_column(docs: DataFrame, rank_file: str, text: str = "text", ids: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = rank_file_encoder(*vocabulary)
         for batch in batches:
-            column = id_lists(list(encoder(batch.column("_text"))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], [*batch.schema.names[:-1], ids])
+            first = 0
+            for part in encoder(batch.column("_text")):
+                rows = batch.slice(first, len(part[1])).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*rows, id_lists([part])], [*batch.schema.names[:-1], ids])
+                first += len(part[1])
 
     kept = [c for c in docs.columns if c != ids]
     source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("_text"))
@@ -177,13 +198,19 @@ def decode_column(encoded: DataFrame, rank_file: str, ids: str = "ids", decoded:
     def decode(column: pa.Array) -> pa.Array:
         tokens, offsets = token_bytes(*vocabulary)
         column = column.cast(pa.large_list(pa.int32()))
-        flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = column.flatten().to_numpy(zero_copy_only=False)
         count = np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-        length = offsets[flat + 1] - offsets[flat]
-        through = np.concatenate([[0], np.cumsum(length)])
-        data = spans(tokens, offsets[flat], length)
-        ends = through[np.concatenate([[0], np.cumsum(count)])]
-        binary = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(count), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+        row_ids, ends, parts, done = np.cumsum(count), np.zeros(len(count) + 1, np.int64), [tokens[:0]], 0
+        for a in range(0, len(flat), IDS_AT_ONCE):
+            ids = flat[a : a + IDS_AT_ONCE]
+            length = offsets[ids + 1] - offsets[ids]
+            parts.append(spans(tokens, offsets[ids], length))
+            through = np.concatenate([[0], np.cumsum(length)]) + done
+            done = through[-1]
+            first, last = np.searchsorted(row_ids, [a + 1, a + len(ids) + 1])  # the rows that end here
+            ends[first + 1 : last + 1] = through[row_ids[first:last] - a]
+        data = np.concatenate(parts)
+        binary = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         return binary.cast(pa.binary())
 
     return encoded.withColumn(decoded, decode(F.col(ids)))

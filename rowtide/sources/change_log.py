@@ -24,14 +24,21 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
     """Records of a Kafka topic from its earliest offset, in the change-log columns."""
-    raw = (
-        spark.read.format("kafka")
+    return topic_records(_from_earliest(spark.read, bootstrap_servers, topic).load())
+
+
+def stream_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    """The same records as a stream, which goes on with those that arrive later."""
+    return topic_records(_from_earliest(spark.readStream, bootstrap_servers, topic).load())
+
+
+def _from_earliest(reader, bootstrap_servers: str, topic: str):
+    return (
+        reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
     )
-    return topic_records(raw)
 
 
 def topic_records(raw: DataFrame) -> DataFrame:

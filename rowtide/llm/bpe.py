@@ -81,11 +81,11 @@ class PieceEncoder:
 
     ``encode`` takes a list of texts and returns a list of id sequences;
     ``token_length`` holds the number of bytes of each id. The memory holds up
-    to ``MEMO_PIECES`` pieces and then starts afresh.
+    to ``most_pieces`` pieces and then starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], token_length: np.ndarray):
-        self.encode, self.token_length = encode, token_length
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], token_length: np.ndarray, most_pieces: int = MEMO_PIECES):
+        self.encode, self.token_length, self.most_pieces = encode, token_length, most_pieces
         self.forget()
 
     def forget(self) -> None:
@@ -96,7 +96,7 @@ class PieceEncoder:
 
     def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
         """Encode the pieces that the memory lacks."""
-        if len(self.known) > MEMO_PIECES:
+        if len(self.known) > self.most_pieces:
             self.forget()
         fresh, at = np.unique(keys, return_index=True)
         place = np.searchsorted(self.known, fresh)

@@ -64,7 +64,7 @@ def tokenizer_encoder(content: str) -> tuple[PieceEncoder, int]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return PieceEncoder(encode, length), (size - 1).bit_length()
+    return PieceEncoder(encode, length, most_pieces=1_500_000), (size - 1).bit_length()
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:

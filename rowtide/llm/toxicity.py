@@ -165,18 +165,34 @@ def trigrams(words: Counter[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["three", "n"])
 
 
-def learn_terms(docs: DataFrame, labels: DataFrame, least_share: float = 0.02, least_docs: int = 6, most_terms: int = 2000, training_rows: int = TRAINING_ROWS) -> dict[str, float]:
+def sample_labels(labels: DataFrame, most: int) -> tuple[DataFrame, dict[int, float]]:
+    """Usable labels, at most about ``most`` toxic and as many clean ones, and the share taken of either kind."""
+    usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    share = {0: 1.0, 1: 1.0} | {r["toxic"]: min(1.0, most / r["count"]) for r in usable.groupBy("toxic").count().collect()}
+    least = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]) * 1_000_000
+    return usable.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < least), share
+
+
+def learn_terms(docs: DataFrame, labels: DataFrame, least_docs: int = 5, false_share: float = 0.05, training_rows: int = TRAINING_ROWS) -> dict[str, float]:
     """Terms that mark toxic documents, with the probability that a document with the term is toxic.
 
-    A term must occur in ``least_docs`` toxic documents and in ``least_share`` of
-    them, and most documents with it must be toxic. Of more than ``most_terms``
-    such terms, those in most toxic documents are kept. If there are more than
-    ``training_rows`` labels, a random sample of about that size is used; it is
-    small enough to send to every task, so no text is shuffled.
+    A term must occur in ``least_docs`` toxic documents, however many there are, so
+    that words of a rarer language are learnt too. Most documents with it must be
+    toxic, and more of them than chance explains: of all terms kept, about
+    ``false_share`` may be there by chance (Benjamini and Hochberg's rule). Copies
+    of a text count once.
+
+    Of more than ``training_rows`` toxic labels a random sample of about that size
+    is used, and the same holds for clean ones. The sample is small enough to send
+    to every task, so no text is shuffled, and it bounds the number of terms.
     """
-    usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
-    share = min(1.0, training_rows / max(1, usable.count()))
-    usable = usable.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    usable, share = sample_labels(labels, training_rows)
+    checkpoint_root(docs.sparkSession)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("copy")).join(F.broadcast(usable), "doc_id")
+    usable = texts.groupBy("copy", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct().checkpoint()
+    sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    if not sizes[0] or not sizes[1]:
+        return {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, list[int]] = defaultdict(lambda: [0, 0])
@@ -190,15 +206,23 @@ def learn_terms(docs: DataFrame, labels: DataFrame, least_share: float = 0.02, l
         yield term_counts(seen)
 
     counts = docs.select("doc_id", "text").join(F.broadcast(usable), "doc_id").select("text", "toxic").mapInArrow(run, "term string, clean bigint, toxic bigint")
-    found = usable.agg(F.sum("toxic")).first()[0] or 0
+    clean, toxic, both = F.col("clean"), F.col("toxic"), F.col("clean") + F.col("toxic")
+    expected = sizes[1] / (sizes[0] + sizes[1])
+    # Chernoff's bound on the chance of so many toxic documents among those with the term.
+    surprise = toxic * F.log(toxic / both / expected) + F.when(clean > 0, clean * F.log(clean / both / (1 - expected))).otherwise(0.0)
+    weight = share[1] / share[0]  # how many clean documents each clean one in the sample stands for
+    terms = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(both >= least_docs).checkpoint()
     marks = (
-        counts.groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") >= max(least_docs, least_share * found)) & (F.col("toxic") > 30 * F.col("clean")))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(most_terms)
+        terms.where((toxic >= least_docs) & (toxic > 30 * weight * clean) & (toxic / both > expected))
+        .withColumn("chance", F.exp(-surprise))
+        .checkpoint()
     )
-    return {r["term"]: (r["toxic"] + 0.1) / (r["toxic"] + r["clean"] + 0.5) for r in marks.collect()}
+    tested, found, limit = terms.count(), 0, -1.0
+    for r in marks.groupBy("chance").count().orderBy("chance").collect():
+        found += r["count"]
+        if r["chance"] * tested <= false_share * found:
+            limit = r["chance"]
+    return {r["term"]: (r["toxic"] + 0.1) / (r["toxic"] + weight * r["clean"] + 0.5) for r in marks.where(F.col("chance") <= limit).collect()}
 
 
 def term_counts(seen: dict[str, list[int]]) -> pa.RecordBatch:

@@ -42,6 +42,21 @@ def test_toxicity_sees_through_disguises(spark):
     assert all((scores[r.doc_id] >= 0.5) == bool(r.bad) for r in docs.where("doc_id is not null").collect())
 
 
+def test_words_of_a_rarer_language_are_learnt(spark):
+    rng, rows = random.Random(2), []
+    for k in range(1600):
+        words = rng.choices("river stone light bread wind paper green music door salt".split(), k=12)
+        bad = int(k % 4 == 0)
+        rows.append((k, " ".join(words + ["zlobrak" if k < 24 else "grobnik"] * bad), bad))  # made-up words: 6 and 394 documents
+    rows += [(2000 + k, "one text copied often, with kopirak", 1) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    terms = toxicity.learn_terms(docs, docs.select("doc_id", "toxic"))
+    assert {"grobnik", "zlobrak"} <= set(terms) and "kopirak" not in terms
+    few = toxicity.learn_terms(docs, docs.select("doc_id", "toxic"), training_rows=460)  # all toxic labels stay
+    assert "zlobrak" in few
+    assert toxicity.learn_terms(docs, docs.where("toxic = 1").select("doc_id", "toxic")) == {}
+
+
 def test_main_text(spark):
     article = "<h1>A &amp; B</h1><p>One  two\nthree <b>four</b>.<p>Five&nbsp;six seven eight<br></p><aside>Buy now</aside><ul><li>nine ten</li></ul>"
     around = '<head><title>T</title></head><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy <p>this thing'

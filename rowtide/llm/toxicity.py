@@ -45,24 +45,53 @@ RAREST_TRIGRAM = 1 / 200_000
 TRAINING_ROWS = 20_000
 PREFIXES = (4, 5, 6)
 
-# What hints at a disguise: a look-alike next to a letter, signs between single letters,
-# a letter three times in a row, or single characters set apart by spaces.
-_swapped = re.compile(r"[^\W\d_][01345789@$|!+€]|[01345789@$|!+€][^\W\d_]")
-_cut_up = re.compile(r"\w(?:[.\-_*~/]\w){3,}")
-_repeated = re.compile(r"([^\W\d_])\1\1")
-_spaced = re.compile(r"(?:^|(?<=\s))\S(?: \S){3,}(?!\S)")
+# What hints at a disguise: a look-alike next to a letter, signs between letters or between
+# single characters, a letter twice in a row, or single characters set apart by spaces.
+_letter, _sign = r"[^\W\d_]", r"[.\-_*~/]"
+_swapped = re.compile(rf"{_letter}[01345789@$|!+€]|[01345789@$|!+€]{_letter}")
+_cut_up = re.compile(
+    rf"{_letter}{_sign}+{_letter}|{_letter}{_sign}\w{_sign}\w|\w{_sign}{_letter}{_sign}\w|\w{_sign}\w{_sign}{_letter}|\w(?:{_sign}\w){{3,}}"
+)
+_repeated = re.compile(rf"({_letter})\1")
+_spaced = re.compile(r"(?:^|(?<=\s))\S(?: \S){2,}(?!\S)")
+_look_alike = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}]")
+_apart = re.compile(rf"[\s{re.escape(SEPARATORS)}]")
+_run = re.compile(r"(.)\1+", re.DOTALL)
 
 
 def suspicious_words(text: str, words: set[str]) -> set[str]:
     """The words of a text (given in lower case, too) that may be disguised."""
-    found = {w for w in words if not w.isalpha() and (_swapped.search(w.rstrip(EDGE)) or _cut_up.search(w))}
-    if _repeated.search(text):
-        found |= {w for w in words if _repeated.search(w)}
+    found = {w for w in words if _repeated.search(w) or not w.isalpha() and (_swapped.search(w.rstrip(EDGE)) or _cut_up.search(w))}
     for run in _spaced.findall(text):  # a word of one letter may stand next to the spaced one
-        found |= {run, run[2:], run[:-2]}
+        # Three single digits are numbers.
+        found |= {r for r in (run, run[2:], run[:-2]) if len(r) > 5 or len(r) == 5 and any(c.isalpha() for c in r)}
     return found
 
 
+def joined(word: str) -> str:
+    """A word in lower case without separators and the punctuation around it."""
+    return _apart.sub("", word.lower().strip(EDGE.replace("!", "")))
+
+
+def skeleton(word: str) -> str:
+    """A joined word with each run of equal characters as one: the same for all spellings that only repeat letters."""
+    return _run.sub(r"\1", joined(word))
+
+
+class Skeletons:
+    """Tells quickly whether a word can be read as one of the terms, so that few words are decoded."""
+
+    def __init__(self, terms: Iterable[str]):
+        terms = list(terms)
+        self.whole = {skeleton(t) for t in terms if not t.endswith("*")}
+        self.starts = {skeleton(t[:-1]) for t in terms if t.endswith("*")}
+        self.lengths = sorted({len(s) for s in self.starts})
+
+    def fit(self, word: str) -> bool:
+        plain = skeleton(word)
+        return plain in self.whole or any(plain[:k] in self.starts for k in self.lengths)
+
+
 class Letters:
     """Character trigram model over words, from counts of trigrams."""
 
@@ -88,8 +117,7 @@ def restore(word: str, letters: Letters, known: frozenset[str] = frozenset()) ->
     The lattice has a column per run of equal characters; a run is read as one or
     two letters. Where ``known`` words can be read, the best of them is taken.
     """
-    plain = re.sub(rf"[\s{re.escape(SEPARATORS)}]", "", word.lower().strip(EDGE.replace("!", "")))
-    starts = beginnings(known)
+    plain, starts = joined(word), beginnings(known)
     # A state is the last two letters and, while it can still become a known word, the whole reading.
     # It holds the cost of its cheapest path and that path's letters as a chain, so time is linear in the length.
     paths: dict[tuple[str, str | None], tuple[float, tuple | None]] = {("  ", ""): (0.0, None)}
@@ -180,7 +208,8 @@ def learn_terms(docs: DataFrame, labels: DataFrame, least_docs: int = 5, false_s
     that words of a rarer language are learnt too. Most documents with it must be
     toxic, and more of them than chance explains: of all terms kept, about
     ``false_share`` may be there by chance (Benjamini and Hochberg's rule). Copies
-    of a text count once.
+    of a text count once. Ordinary words that could be taken for a disguised term
+    are added with a probability of 0.
 
     Of more than ``training_rows`` toxic labels a random sample of about that size
     is used, and the same holds for clean ones. The sample is small enough to send
@@ -211,18 +240,32 @@ def learn_terms(docs: DataFrame, labels: DataFrame, least_docs: int = 5, false_s
     # Chernoff's bound on the chance of so many toxic documents among those with the term.
     surprise = toxic * F.log(toxic / both / expected) + F.when(clean > 0, clean * F.log(clean / both / (1 - expected))).otherwise(0.0)
     weight = share[1] / share[0]  # how many clean documents each clean one in the sample stands for
-    terms = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(both >= least_docs).checkpoint()
+    terms = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
     marks = (
         terms.where((toxic >= least_docs) & (toxic > 30 * weight * clean) & (toxic / both > expected))
         .withColumn("chance", F.exp(-surprise))
         .checkpoint()
     )
-    tested, found, limit = terms.count(), 0, -1.0
+    tested, found, limit = terms.where(both >= least_docs).count(), 0, -1.0
     for r in marks.groupBy("chance").count().orderBy("chance").collect():
         found += r["count"]
         if r["chance"] * tested <= false_share * found:
             limit = r["chance"]
-    return {r["term"]: (r["toxic"] + 0.1) / (r["toxic"] + weight * r["clean"] + 0.5) for r in marks.where(F.col("chance") <= limit).collect()}
+    kept = {r["term"]: (r["toxic"] + 0.1) / (r["toxic"] + weight * r["clean"] + 0.5) for r in marks.where(F.col("chance") <= limit).collect()}
+    ordinary = terms.where((clean > 0) & (weight * clean >= toxic) & ~F.col("term").endswith("*"))
+    return dict.fromkeys(mistakable(ordinary, kept), 0.0) | kept
+
+
+def mistakable(words: DataFrame, terms: Iterable[str]) -> list[str]:
+    """Which of the words (``term``) look like disguised forms of ``terms``."""
+    skeletons = Skeletons(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [w for w in suspicious_words("", set(batch.column("term").to_pylist())) if skeletons.fit(w)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["term"])
+
+    return [r["term"] for r in words.select("term").mapInArrow(run, "term string").collect()]
 
 
 def term_counts(seen: dict[str, list[int]]) -> pa.RecordBatch:
@@ -237,15 +280,20 @@ class Scorer:
         self.terms, self.letters, self.base = terms, Letters(trigram_counts), base
         self.whole = frozenset(t for t in terms if not t.endswith("*"))
         self.starts = {t[:-1]: p for t, p in terms.items() if t.endswith("*")}
+        self.skeletons = Skeletons(t for t, p in terms.items() if p)
         self.first = {t[: min(PREFIXES)] for t in self.starts}
         self.restored = lru_cache(maxsize=200_000)(lambda word: restore(word, self.letters, self.whole))
 
+    def hides_term(self, word: str) -> bool:
+        """Whether a suspicious word can be read as a term and is not a known word as it stands."""
+        return word.strip(EDGE) not in self.whole and (bool(_look_alike.search(word)) or self.skeletons.fit(word))
+
     def words(self, text: str) -> set[str]:
         """The words of a text as they stand, without punctuation, and as restored."""
         text = text.lower()
         found = set(text.split())
         bare = {w.strip(EDGE) for w in found if not w.isalpha()}
-        return found | bare | {self.restored(w) for w in suspicious_words(text, found)}
+        return found | bare | {self.restored(w) for w in suspicious_words(text, found) if self.hides_term(w)}
 
     def score(self, text: str) -> float:
         words = self.words(text)

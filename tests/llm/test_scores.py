@@ -42,6 +42,26 @@ def test_toxicity_sees_through_disguises(spark):
     assert all((scores[r.doc_id] >= 0.5) == bool(r.bad) for r in docs.where("doc_id is not null").collect())
 
 
+def test_lightly_disguised_words_are_read(spark):
+    def spoil(rng, words):
+        return [*words, "groser"]  # a made-up word
+
+    docs = corpus(spark, spoil)
+    labels = docs.selectExpr("doc_id", "bad as toxic").union(spark.range(2000, 2003).selectExpr("id", "0"))
+    plain = spark.createDataFrame([(2000 + k, f"{w} wind {k}", 0) for k, w in enumerate(["grooser", "gr-oser", "grooser"])], docs.schema)
+    more = ["wind gro-ser", "ggrroosseerr", "door gross-er.", "grooser", "gr-oser, wind", "well-known book", "4.5.5 and 4 5 5"]
+    odd = spark.createDataFrame([(1000 + k, t, None) for k, t in enumerate(more)], docs.schema)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs.union(plain).union(odd), labels).collect()}
+    assert [scores[1000 + k] >= 0.5 for k in range(7)] == [True] * 3 + [False] * 4
+
+
+def test_three_letters_set_apart_are_read():
+    letters = {"  z": 9, " zu": 9, "zug": 9, "ug ": 9}
+    scorer = toxicity.Scorer({"zug": 0.9, "ass": 0.9}, letters, base=0.01)
+    assert all(scorer.score(t) > 0.5 for t in ("a z u g", "z u g", "so z.u.g", "z-u-g!", "Z u G b"))
+    assert all(scorer.score(t) < 0.5 for t in ("4 5 5", "4.5.5", "z u", "b u g"))
+
+
 def test_words_of_a_rarer_language_are_learnt(spark):
     rng, rows = random.Random(2), []
     for k in range(1600):

@@ -30,8 +30,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group linked by similarity (five-word shingles, 0.8 or more)."""
     find_package(spark)
-    groups = near.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return near.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -43,6 +43,25 @@ def test_near_duplicates_equal_brute_force(spark, size, percent):
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, groups(len(sets), links)))}
 
 
+def test_near_duplicates_with_shared_and_missing_ids(spark):
+    def text(name, changed=None):
+        return " ".join(f"{name}{k}" if k != changed else "changed" for k in range(80))
+
+    rows = [
+        (1, text("a")), (2, text("a", 0)), (2, text("b")),  # a near copy shares its id with another text
+        (None, text("c")), (None, text("c", 79)), (None, text("d")),
+        (3, text("e")), (None, text("e", 0)), (4, text("f")), (4, text("f", 79)), (None, None), (5, " "),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near.near_duplicates(docs)
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found.collect()) == [*[(0, 0)] * 4, (0, 3), (1, 1), (2, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 5)]
+    kept = near.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    left = [tuple(r) for r in kept.collect()]
+    assert len(left) == 8 and {rows[k] for k in (0, 2, 5, 6, 10, 11)} <= set(left)
+    assert len({rows[3], rows[4]} & set(left)) == len({rows[8], rows[9]} & set(left)) == 1
+
+
 def test_exact_duplicates(odd_docs):
     found = {r.doc_id: (r.keep_id, r.group_size) for r in exact.mark_duplicates(odd_docs, keep=["size"]).collect()}
     assert found == {0: (0, 2), 1: (0, 2), 2: (2, 1), 3: (3, 1), 4: (4, 1), 5: (5, 1), 6: (6, 1), 7: (7, 1), 8: (8, 2), 9: (8, 2), 10: (10, 1)}

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.session import checkpoint_root
+
 # Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|iframe|object|svg|math|canvas|head|title|select|textarea|button"
 # Elements that hold other things than the article.
@@ -107,10 +109,11 @@ def word_class(block: Block) -> str:
     return f"word {'aside ' if block.aside else ''}{block.kind}"
 
 
-def learn_weights(pages: DataFrame) -> dict[str, float]:
+def learn_weights(pages: DataFrame, most_classes: int = MOST_CLASSES) -> dict[str, float]:
     """Weights of words by block and of tags, from all pages that mark their article.
 
     A weight is the logarithm of how much likelier a word or tag is within the article than outside.
+    The ``most_classes`` commonest have their own; the others share one of each kind, counted from all of them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +133,15 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
         )
 
     counts = pages.select("html").mapInArrow(run, "name string, inside bigint, outside bigint").groupBy("name").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    common = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "name").limit(MOST_CLASSES).collect()
+    checkpoint_root(pages.sparkSession)
+    counts = counts.checkpoint()
+    common = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "name").limit(most_classes).collect()
+    if len(common) == most_classes:
+        last = common[-1]["inside"] + common[-1]["outside"]
+        total = F.col("inside") + F.col("outside")
+        rare = counts.where((total < last) | (total == last) & (F.col("name") > common[-1]["name"]))
+        shared = F.when(F.col("name").startswith("word aside "), "word aside *").when(F.col("name").startswith("word "), "word *").otherwise("*")
+        common += rare.groupBy(shared.alias("name")).agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
     weights = {}
     for r in common:
         odds = max(-STRONGEST, min(STRONGEST, math.log((r["inside"] + 1) / (r["outside"] + 1))))
@@ -141,13 +152,14 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best region, one per line; empty if there are none."""
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
-    found = list(blocks(page or ""))
+    found, rare_tag = list(blocks(page or "")), weights.get("*", 0.0)
     for k, block in enumerate(found):
         if total <= 0:
             total, start = 0.0, k
-        words = weights.get(word_class(block), -1.0 if block.aside else 1.0)
+        rare = weights.get("word aside *", -1.0) if block.aside else weights.get("word *", 1.0)
+        words = weights.get(word_class(block), rare)
         count = 1 if block.aside else block.text.count(" ") + 1  # a long advert does not end the article
-        total += words * count + 0.1 * sum(weights.get(t, 0.0) for t in block.tags)
+        total += words * count + 0.1 * sum(weights.get(t, rare_tag) for t in block.tags)
         if total > best:
             best, best_range = total, (start, k + 1)
     return "\n".join(b.text for b in found[slice(*best_range)] if not b.aside)

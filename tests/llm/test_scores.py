@@ -92,6 +92,14 @@ def test_main_text(spark):
     assert found == {1: text, 2: text, 3: "", 4: "", 5: ""}
 
 
+def test_rare_elements_share_the_weight_of_their_kind(spark):
+    rows = [(k, "u", f"<x-{k}>one two three four</x-{k}><article><p>five six seven</p></article><y-{k}>eight nine ten</y-{k}>") for k in range(30)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string")
+    weights = pages.learn_weights(table, most_classes=4)
+    assert len(weights) == 6 and weights["word *"] < 0 and weights["*"] < 0
+    assert {r.text for r in pages.extract_text(table, weights).collect()} == {"five six seven"}
+
+
 def test_a_disguised_word_of_any_length_is_read_whole():
     letters = toxicity.Letters({"  g": 9, " gr": 9, "gro": 9, "rob": 9, "obn": 9, "bni": 9, "nik": 9, "ik ": 9})
     assert toxicity.restore("gr0-bn1k", letters) == "grobnik"

@@ -19,6 +19,9 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_PRIME, _PRIME_BASE = (1 << 31) - 1, 1_234_567_891
+_prime_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_SUM_AT_ONCE = 1 << 24  # so many products below 2**40 can be summed in 64 bits
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +62,40 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = BYTES_AT_ONCE) ->
         first = last
 
 
+def prime_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of another base and of its inverse, modulo a prime."""
+    for k, base in enumerate((_PRIME_BASE, pow(_PRIME_BASE, -1, _PRIME))):
+        while len(_prime_powers[k]) < n:
+            known = _prime_powers[k]
+            _prime_powers[k] = np.concatenate([known, known * np.uint64(pow(base, len(known), _PRIME)) % np.uint64(_PRIME)])
+    return _prime_powers[0][:n], _prime_powers[1][:n]
+
+
+def prime_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each byte range modulo a prime."""
+    prime = np.uint64(_PRIME)
+    up, down = prime_powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(data, up[:-1], out=sums[1:])
+    for a in range(1, len(sums), _SUM_AT_ONCE):
+        part = sums[a : a + _SUM_AT_ONCE]
+        part[0] += sums[a - 1]
+        np.cumsum(part, out=part)
+        part %= prime
+    return (sums[ends] + prime - sums[starts]) % prime * down[starts] % prime
+
+
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range; equal ranges have equal hashes."""
+    """A 64-bit hash of each byte range; equal ranges have equal hashes.
+
+    Sums modulo a power of two alone are equal for some regular patterns of two
+    letters, whatever the base; the sums modulo a prime tell those apart.
+    """
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    wide = (sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)
+    return mixed(wide + mixed(prime_hashes(data, starts, ends)))
 
 
 def words(data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

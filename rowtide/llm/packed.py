@@ -50,14 +50,20 @@ def unpack(bits: bytes, width: int, count: int, first: int = 0) -> np.ndarray:
     return out.view(">u4").ravel().astype("<u4")
 
 
-@lru_cache(maxsize=1)
-def tokenizer_encoder(content: str) -> tuple[PieceEncoder, int]:
-    """The encoder of a tokenizer file and the bits that its largest id needs; one per Python worker."""
+def read_tokenizer(content: str):
+    """A tokenizer of the tokenizers library, to which the strings of special tokens are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+@lru_cache(maxsize=1)
+def tokenizer_encoder(content: str) -> tuple[PieceEncoder, int]:
+    """The encoder of a tokenizer file and the bits that its largest id needs; one per Python worker."""
+    tokenizer = read_tokenizer(content)
     size = tokenizer.get_vocab_size()
     length = np.array([len(tokenizer.id_to_token(i) or "") for i in range(size)])  # a character stands for a byte
 

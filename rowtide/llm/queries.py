@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rowtide
-from rowtide.llm import bpe, embeddings, exact, mixing, near, packed, pages, quality, sharding, toxicity
+from rowtide.llm import alignment, bpe, embeddings, exact, licenses, mixing, near, packed, pages, quality, repeats, sharding, toxicity
 from rowtide.session import new_work_dir
 
 
@@ -105,3 +105,54 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
     return near.near_duplicates(table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of each document overlap, and how usual its linked pairs of ids are."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_column(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_links") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    path = new_work_dir(spark, "aligned-tokens")
+    aligned.withColumn("groups_sha256", digest).drop("text", "groups").write.parquet(path)
+    return alignment.add_pair_counts(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+# Names of licences whose places are always reported, and the licences that they stand for.
+LICENSE_NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names or is under, and how surely it is under one."""
+    found = licenses.find_licenses(table(spark, tables_dir, "documents"), LICENSE_NAMES, keep=["doc_id"])
+    starts = F.transform("names", lambda d: d["start"])
+    joined = lambda detections: F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+    return found.withColumn("names", F.filter("found", lambda d: d["phrase"])).select(
+        "row.doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined("names").alias("base_labels"),
+        joined("found").alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda d: d["strength"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """The longest repetition in each document, and digests of all repetitions and of the text without them."""
+    found = repeats.find_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.back")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.short")).alias("period"),
+        F.expr("1000 * longest.length div -longest.short").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

@@ -157,6 +157,23 @@ def merge_snapshot(snapshot: DataFrame, net: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """The keys of ``table`` that ``changes`` change: the row each is left with, or ``gone``.
+
+    Only the rows of touched keys are read from the table and shuffled. A gone
+    row holds nothing but its key.
+    """
+    rows = changes.select(*CHANGE_COLUMNS)
+    found = table.join(rows.select("user_id").distinct(), "user_id", "left_semi")
+    merged = merge_snapshot(found, net_per_key(last_cd_before(rows)))
+    changed = merged.where((F.col("effective") > 0) & (F.col("live_start") | F.col("live_end")))
+    return changed.select(
+        "user_id",
+        *[F.when(F.col("live_end"), F.col(c)).alias(c) for c in spec.TARGET_COLUMNS[1:]],
+        (~F.col("live_end")).alias("gone"),
+    )
+
+
 def target_rows(merged: DataFrame) -> DataFrame:
     return merged.where(F.col("live_end")).select(*spec.TARGET_COLUMNS)
 

@@ -1,44 +1,32 @@
-"""A Parquet user table kept as committed versions, with a batch ledger.
-
-Layout under ``root``:
-
-* ``versions/version=<n>/`` - the whole table after the n-th committed batch;
-* ``ledger/query=<id>/batch=<b>/`` - one row per committed batch: query id,
-  batch id, the version it produced, records and commit time;
-* ``errors/query=<id>/batch=<b>/`` - invalid events set aside by a batch;
-* ``applied/query=<id>/batch=<b>/`` - partition and offset of each record the batch took in;
-* ``metrics/query=<id>/batch=<b>/status=<s>/`` - one metrics row per outcome of a batch.
-
-A batch is committed when its ledger row exists. Every write goes to a folder
-named by the batch, in overwrite mode, so a batch that is run again after a
-failure rewrites the same folders and can never be applied twice: the ledger
-is checked first, the new version is written beside the one being read (never
-over it), and the ledger row is written last.
+"""A user table kept as a base and the net changes of each batch since.
+
+Layout under ``root``, every folder named by the attempt that wrote it:
+
+* ``bases/`` - the whole table as it was at some commit;
+* ``changes/`` - the keys that a batch changed: the new row, or a mark that it is gone;
+* ``taken/`` - partition and offset of each log record that a batch took in;
+* ``errors/`` - invalid events that a batch set aside;
+* ``metrics/`` - one row per attempted batch;
+* ``commits/`` - the ledger, and which of the folders make up the table.
+
+A batch reads the rows of the keys it touches and writes only those it changes.
+A read takes each key's newest change, else its row in the base. From time to
+time the changes are folded into a new base. As commits decide what counts, a
+batch or a compaction that stops at any step is run again from the start.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("query_id", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("records", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
-APPLIED_SCHEMA = T.StructType([
-    T.StructField("log_partition", T.IntegerType()),
-    T.StructField("log_offset", T.LongType()),
-    T.StructField("query_id", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
+from rowtide import spec
+from rowtide.operators import apply as A
+from rowtide.sinks.commits import CommitLog, new_attempt, offset_ranges, overlap
 
 METRICS_SCHEMA = T.StructType([
     T.StructField("query_id", T.StringType()),
@@ -64,69 +52,148 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 class TableStore:
-    """Versioned Parquet storage of one target table and its commit ledger."""
+    """One target table, its commit ledger and its side tables.
+
+    ``start`` is the first base; it stays where it is. After ``compact_after``
+    batches the store compacts itself.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, start: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, start: DataFrame, compact_after: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.start = start
+        self.compact_after = compact_after
+        self.commits = CommitLog(spark, f"{self.root}/commits")
+        self._made: set[str] = set()  # folders written by this object
+
+    def _new_folder(self, kind: str, attempt: str) -> str:
+        folder = f"{self.root}/{kind}/{attempt}"
+        self._made.add(folder)
+        return folder
 
-    def _batch_dir(self, kind: str, query_id: str, batch_id: int) -> str:
-        return f"{self.root}/{kind}/query={query_id}/batch={batch_id}"
+    # -- reading ---------------------------------------------------------------
 
     def ledger(self) -> DataFrame:
-        return _read(self.spark, f"{self.root}/ledger", LEDGER_SCHEMA)
+        """One row per committed batch."""
+        return self.commits.ledger()
 
     def metrics(self) -> DataFrame:
+        """One row per attempted batch, failed ones included."""
         return _read(self.spark, f"{self.root}/metrics", METRICS_SCHEMA)
 
     def errors(self, schema: T.StructType) -> DataFrame:
-        return _read(self.spark, f"{self.root}/errors", schema)
+        """Invalid events set aside by committed batches."""
+        noted = _read(self.spark, f"{self.root}/errors", T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
+        return noted.join(self.ledger().select("attempt"), "attempt", "left_semi").select(*schema.names)
 
     def is_committed(self, query_id: str, batch_id: int) -> bool:
-        return not _read(self.spark, self._batch_dir("ledger", query_id, batch_id), LEDGER_SCHEMA).isEmpty()
-
-    def write_applied(self, records: DataFrame, query_id: str, batch_id: int) -> None:
-        """Note the records of a batch; they count once the batch is committed."""
-        noted = records.select("log_partition", "log_offset", F.lit(query_id).alias("query_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-        noted.sort("log_offset").write.mode("overwrite").parquet(self._batch_dir("applied", query_id, batch_id))
-
-    def not_applied(self, records: DataFrame) -> DataFrame:
-        """``records`` without those that a committed batch took in before.
-
-        Only noted records within the offsets at hand are read.
-        """
-        low, high = records.agg(F.min("log_offset"), F.max("log_offset")).first()
-        noted = _read(self.spark, f"{self.root}/applied", APPLIED_SCHEMA).where(F.col("log_offset").between(low, high))
-        committed = self.ledger().select("query_id", "batch_id")
-        seen = noted.join(committed, ["query_id", "batch_id"], "left_semi")
-        return records.join(seen, ["log_partition", "log_offset"], "left_anti")
+        return self.commits.has(query_id, batch_id)
 
     def committed_version(self) -> int:
-        row = self.ledger().agg(F.max("version").alias("v")).collect()[0]
-        return -1 if row["v"] is None else int(row["v"])
+        return self.commits.latest()["version"]
+
+    def _table(self, state: dict) -> DataFrame:
+        base = self.spark.read.parquet(f"{self.root}/bases/{state['base']}") if state.get("base") else self.start
+        base = base.select(*spec.TARGET_COLUMNS)
+        if not state.get("changes"):
+            return base
+        changes = self.spark.read.parquet(*[f"{self.root}/changes/{c}" for c in state["changes"]])
+        row = F.struct(*spec.TARGET_COLUMNS[1:], "gone")
+        newest = changes.groupBy("user_id").agg(F.max_by(row, "version").alias("row"))
+        same = base.join(newest, "user_id", "left_anti")
+        return same.unionByName(newest.where(~F.col("row.gone")).select("user_id", *[f"row.{c}" for c in spec.TARGET_COLUMNS[1:]]))
 
     def current(self) -> DataFrame:
-        """The table as of the last committed batch (the starting table before any)."""
-        v = self.committed_version()
-        if v < 0:
-            return self.start
-        return self.spark.read.parquet(f"{self.root}/versions/version={v}")
+        """The table as of the last commit. Read it again after a compaction, which removes the files of before."""
+        return self._table(self.commits.latest())
 
-    def write_version(self, table: DataFrame, version: int) -> None:
-        table.write.mode("overwrite").parquet(f"{self.root}/versions/version={version}")
+    # -- writing ----------------------------------------------------------------
 
-    def write_errors(self, rows: DataFrame, query_id: str, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self._batch_dir("errors", query_id, batch_id))
+    def not_taken(self, records: DataFrame) -> DataFrame:
+        """``records`` without those that a committed batch took in before.
+
+        Each batch has noted which offsets it saw in each partition. Usually none
+        of them overlap with those at hand, and no noted record is read.
+        """
+        ranges = offset_ranges(records)
+        older = [note["attempt"] for note in self.commits.latest().get("taken", []) if overlap(ranges, note["ranges"])]
+        if not older:
+            return records
+        seen = self.spark.read.parquet(*[f"{self.root}/taken/{a}" for a in older])
+        return records.join(seen, ["log_partition", "log_offset"], "left_anti")
 
-    def commit(self, query_id: str, batch_id: int, version: int, records: int) -> None:
-        row = [(query_id, int(batch_id), int(version), int(records), dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            self._batch_dir("ledger", query_id, batch_id)
-        )
+    def apply_batch(
+        self,
+        query_id: str,
+        batch_id: int,
+        changes: DataFrame | None,
+        records: int,
+        taken: DataFrame | None = None,
+        errors: DataFrame | None = None,
+    ) -> int | None:
+        """Commit one batch of valid change rows, with the records it took in and its errors.
+
+        ``changes`` may be None for a batch that only sets errors aside. Returns the
+        milliseconds that the commit itself took, or None if the batch was committed before.
+        """
+        rows = None if changes is None else A.changed_rows(self.current(), changes)
+        return self.write_batch(query_id, batch_id, rows, records, taken, errors)
+
+    def write_batch(self, query_id, batch_id, rows: DataFrame | None, records, taken=None, errors=None) -> int | None:
+        """Like ``apply_batch``, for changed rows that are known: the table's columns and ``gone``."""
+        if self.is_committed(query_id, batch_id):
+            return None
+        attempt, last = new_attempt(query_id, batch_id), self.commits.latest()
+        state = {key: last.get(key) for key in ("base", "changes", "taken")}
+        if rows is not None:
+            numbered = rows.withColumn("version", F.lit(last["version"] + 1).cast("bigint"))
+            numbered.write.parquet(self._new_folder("changes", attempt))
+            state["changes"] = [*(state["changes"] or []), attempt]
+        if taken is not None:
+            places = taken.select("log_partition", "log_offset")
+            places.sort("log_partition", "log_offset").write.parquet(self._new_folder("taken", attempt))
+            state["taken"] = [*(state["taken"] or []), {"attempt": attempt, "ranges": offset_ranges(places), "batches": 1}]
+        if errors is not None:
+            errors.withColumn("attempt", F.lit(attempt)).write.parquet(self._new_folder("errors", attempt))
+        written = time.monotonic()
+        self.commits.add(state, query_id, int(batch_id), records=int(records), attempt=attempt)
+        took = int((time.monotonic() - written) * 1000)
+        if len(state["changes"] or []) >= self.compact_after:
+            self.compact()
+        return took
+
+    def compact(self) -> None:
+        """Fold the stored changes into a new base.
+
+        The old base and changes stay readable until the new base is committed.
+        Then those that this object has written are removed; what an earlier run
+        has left is named in the commit as ``replaced`` and up to the operator.
+        """
+        last, attempt = self.commits.latest(), new_attempt(None, None)
+        if not last.get("changes"):
+            return
+        self._table(last).write.parquet(self._new_folder("bases", attempt))
+        replaced = [f"{self.root}/changes/{c}" for c in last["changes"]]
+        if last.get("base"):
+            replaced.append(f"{self.root}/bases/{last['base']}")
+        taken = last.get("taken") or []
+        single = [note for note in taken if note["batches"] == 1]
+        if len(single) > 1:  # one folder for the batches since the last compaction
+            ranges: dict[str, list[int]] = {}
+            for note in single:
+                for p, (a, b) in note["ranges"].items():
+                    low, high = ranges.get(p, (a, b))
+                    ranges[p] = [min(a, low), max(b, high)]
+            paths = [f"{self.root}/taken/{note['attempt']}" for note in single]
+            self.spark.read.parquet(*paths).sort("log_partition", "log_offset").write.parquet(self._new_folder("taken", attempt))
+            taken = [*[n for n in taken if n["batches"] > 1], {"attempt": attempt, "ranges": ranges, "batches": len(single)}]
+            replaced += paths
+        self.commits.add({"base": attempt, "changes": [], "taken": taken, "replaced": [p for p in replaced if p not in self._made]})
+        for folder in self._made.intersection(replaced):
+            self.commits.remove(folder)
+            self._made.remove(folder)
 
     def record_metrics(self, row: dict) -> None:
+        """Keep the metrics row of an attempted batch."""
         values = [tuple(row.get(f.name) for f in METRICS_SCHEMA.fields)]
-        self.spark.createDataFrame(values, METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self._batch_dir('metrics', row['query_id'], row['batch_id'])}/status={row['status']}"
-        )
+        self.spark.createDataFrame(values, METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/metrics")

@@ -104,6 +104,15 @@ def event_ts(v: Column) -> Column:
     )
 
 
+def text_field(v: Column, field: str) -> Column:
+    """Another field of the chosen image when it is a JSON string, else null."""
+    def of(which: str) -> Column:
+        path = f"$.{which}.{field}"
+        return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+
+    return F.when(image(v, "after").isNotNull(), of("after")).otherwise(of("before"))
+
+
 def with_envelope_fields(df, value: str = "value"):
     """Add the envelope's fields as plain columns, reading each from the parsed payload once.
 

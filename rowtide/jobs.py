@@ -8,6 +8,8 @@ DataFrame. The jobs wire sources to operators; the operators hold the logic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from rowtide.streaming import apply_stream as S
 from rowtide.tables import table
 
 TARGET = list(spec.TARGET_COLUMNS)
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}  # the embedded database that comes with Spark
 
 
 def _path(tables_dir: str, name: str) -> str:
@@ -53,17 +56,18 @@ APPLY_INPUT = (
 )
 
 
-def log_changes(spark: SparkSession, tables_dir: str, records: DataFrame | None = None) -> DataFrame:
+def log_changes(spark: SparkSession, tables_dir: str, records: DataFrame | None = None, fields: Sequence[str] = ()) -> DataFrame:
     """Valid change rows of the log, numbered by arrival.
 
     Payloads are decoded before the arrival shuffle and only the decoded
-    fields travel on: the raw JSON is neither shuffled nor kept.
+    fields travel on: the raw JSON is neither shuffled nor kept. ``fields`` names
+    further text fields of the image to keep.
     """
     if records is None:
         records = read_change_log(spark, _path(tables_dir, "change_log"))
-    slim = D.decode_events(records).select(*APPLY_INPUT)
+    slim = D.decode_events(records, fields=fields).select(*APPLY_INPUT, *fields)
     numbered = with_sequence(slim, ARRIVAL_ORDER, "arrival", distinct=True)
-    return A.change_rows(D.valid_events(numbered))
+    return A.change_rows(D.valid_events(numbered), fields)
 
 
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,21 +296,25 @@ def quarantine_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.quarantine_keys(log_events(spark, tables_dir), profiles(spark, tables_dir))
 
 
+def enrich_with_dead_letters(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """The table after the guarded apply; failed and blocked events go to ``work``/errors."""
+    events, prof = log_events(spark, tables_dir), profiles(spark, tables_dir)
+    b = Q.blocking(events, prof)
+    blocked = F.coalesce(F.col("arrival") > F.col("first_failed"), F.lit(False)) & F.col("failure").isNull()
+    errors = b.where(F.col("failure").isNotNull() | blocked).select(
+        "arrival", "log_partition", "log_offset", "batch_id", "user_id", "op",
+        F.coalesce(F.col("failure"), F.lit(spec.BLOCKED)).alias("error_reason"), "value")
+    W.write_new_table(errors, f"{work}/errors")
+    return A.apply_changes(snapshot(spark, tables_dir), A.change_rows(Q.passing(events, prof)))
+
+
 def enrich_with_dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user table after applying only events that neither failed nor were blocked.
 
     Failed events (with reason) and blocked events (reason ``blocked``, so they
     can be replayed) are written by batch to an error table.
     """
-    events, prof = log_events(spark, tables_dir), profiles(spark, tables_dir)
-    b = Q.blocking(events, prof)
-    blocked = F.coalesce(F.col("arrival") > F.col("first_failed"), F.lit(False)) & F.col("failure").isNull()
-    errors = b.where(F.col("failure").isNotNull() | blocked).select(
-        "arrival", "log_partition", "log_offset", "batch_id", "user_id", "op",
-        F.coalesce(F.col("failure"), F.lit("blocked")).alias("error_reason"), "value")
-    W.write_new_table(errors, f"{new_work_dir(spark, 'enrich-errors')}/errors")
-    ok = Q.passing(events, prof)
-    return A.apply_changes(snapshot(spark, tables_dir), A.change_rows(ok))
+    return enrich_with_dead_letters(spark, tables_dir, new_work_dir(spark, "enrich-errors"))
 
 
 def lookup_miss_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -571,7 +579,7 @@ def jdbc_apply_batch_job(spark: SparkSession, tables_dir: str, url: str | None =
     if url is None:
         import uuid
         url = f"jdbc:derby:memory:rowtide_{uuid.uuid4().hex[:10]};create=true"
-    target = JdbcTarget(spark, url, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    target = JdbcTarget(spark, url, properties=DERBY)
     target.load(snapshot(spark, tables_dir))
     target.apply_batch(log_changes(spark, tables_dir), "batch-job", 0)
     return target.read().select(*TARGET)

@@ -49,8 +49,8 @@ class ConflictError(ValueError):
     """Raised when a create meets a live key and conflicts are set to fail."""
 
 
-def change_rows(valid: DataFrame) -> DataFrame:
-    """Valid events reduced to what the apply needs; image times become timestamps."""
+def change_rows(valid: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Valid events reduced to what the apply needs; image times become timestamps. ``fields`` go along."""
     log_ts = F.col("log_ts") if "log_ts" in valid.columns else F.lit(None).cast("timestamp").alias("log_ts")
     return valid.select(
         "arrival",
@@ -62,6 +62,7 @@ def change_rows(valid: DataFrame) -> DataFrame:
         E.tag(F.col("user_id")).alias("enriched_data"),
         E.millis_to_timestamp(F.coalesce("created_ms", "event_ts")).alias("created_at"),
         E.millis_to_timestamp(F.coalesce("modified_ms", "event_ts")).alias("modified_at"),
+        *fields,
     )
 
 
@@ -91,7 +92,7 @@ def _struct_max(cond: Column, order: Sequence[str], *fields: Column) -> Column:
     return F.max(F.when(cond, F.struct(*[F.col(c) for c in order], *fields)))
 
 
-def net_per_key(scanned: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
+def net_per_key(scanned: DataFrame, order: Sequence[str] = ARRIVAL, fields: Sequence[str] = ()) -> DataFrame:
     """Per key: the outcome of its events for both possible starting states.
 
     Whether an event took effect depends on the starting state only until the
@@ -113,14 +114,14 @@ def net_per_key(scanned: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame
             _struct_max(eff & (op == C), order, F.col("created_at").alias("created_at")).alias(f"create_{variant}"),
             _struct_max(
                 eff & op.isin(spec.OP_CREATE, spec.OP_UPDATE), order,
-                F.col("name").alias("name"), F.col("modified_at").alias("modified_at"),
+                F.col("name").alias("name"), F.col("modified_at").alias("modified_at"), *map(F.col, fields),
             ).alias(f"write_{variant}"),
             F.max((eff & (op == C)).cast("int")).alias(f"any_create_{variant}"),
         ]
     return scanned.groupBy("user_id").agg(*aggs)
 
 
-def merge_snapshot(snapshot: DataFrame, net: DataFrame) -> DataFrame:
+def merge_snapshot(snapshot: DataFrame, net: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Join per-key outcomes with the starting table: every resulting row and its fate.
 
     Columns: the target columns, ``live_start``, ``live_end``, ``events`` and
@@ -132,6 +133,7 @@ def merge_snapshot(snapshot: DataFrame, net: DataFrame) -> DataFrame:
         F.col("enriched_data").alias("s_enriched"),
         F.col("created_timestamp").alias("s_created"),
         F.col("last_modified_timestamp").alias("s_modified"),
+        *[F.col(f).alias(f"s_{f}") for f in fields],
         F.lit(True).alias("live_start"),
     )
     j = s.join(net, "user_id", "full_outer")
@@ -150,6 +152,7 @@ def merge_snapshot(snapshot: DataFrame, net: DataFrame) -> DataFrame:
         .otherwise(F.col("s_created")).alias("created_timestamp"),
         F.when(write.isNotNull(), write.getField("modified_at"))
         .otherwise(F.col("s_modified")).alias("last_modified_timestamp"),
+        *[F.when(write.isNotNull(), write.getField(f)).otherwise(F.col(f"s_{f}")).alias(f) for f in fields],
         live_start.alias("live_start"),
         live_end.alias("live_end"),
         F.col("events"),
@@ -174,8 +177,16 @@ def changed_rows(table: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def target_rows(merged: DataFrame) -> DataFrame:
-    return merged.where(F.col("live_end")).select(*spec.TARGET_COLUMNS)
+def rebuilt_rows(start: DataFrame, changes: DataFrame, keys: DataFrame) -> DataFrame:
+    """What all ``changes`` to ``start`` leave for the given keys: the row, or ``gone``."""
+    wanted = keys.select("user_id")
+    rows = apply_changes(start.join(wanted, "user_id", "left_semi"), changes.join(wanted, "user_id", "left_semi"))
+    found = wanted.join(rows, "user_id", "left")
+    return found.select(*spec.TARGET_COLUMNS, F.col("enriched_data").isNull().alias("gone"))
+
+
+def target_rows(merged: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    return merged.where(F.col("live_end")).select(*spec.TARGET_COLUMNS, *fields)
 
 
 def apply_changes(
@@ -186,16 +197,19 @@ def apply_changes(
     seq: str | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    fields: Sequence[str] = (),
 ) -> DataFrame:
     """The table after applying ``changes`` (valid change rows) to ``snapshot``.
 
     ``order`` lists the columns that order a key's events (arrival by
     default). With ``on_conflict='fail'`` a create on a live key raises
     ``ConflictError`` (this runs the per-event classification once as a check).
+    ``fields`` are further columns of both inputs that creates and updates
+    overwrite like the name.
     """
     if on_conflict not in ("ignore", "fail"):
         raise ValueError("on_conflict must be 'ignore' or 'fail'")
-    rows = changes.select(*CHANGE_COLUMNS, *[c for c in order if c not in CHANGE_COLUMNS])
+    rows = changes.select(*CHANGE_COLUMNS, *fields, *[c for c in order if c not in CHANGE_COLUMNS])
     if on_conflict == "fail":
         conflicts = effects(snapshot, rows, order, seq, hot_rows, chunk_rows).where(
             (F.col("op") == C) & F.col("live_before")
@@ -204,7 +218,7 @@ def apply_changes(
         if hit:
             raise ConflictError(f"create on live key {hit[0]['user_id']!r} at arrival {hit[0]['arrival']}")
     scanned = last_cd_before(rows, order, seq, hot_rows, chunk_rows)
-    return target_rows(merge_snapshot(snapshot, net_per_key(scanned, order)))
+    return target_rows(merge_snapshot(snapshot, net_per_key(scanned, order, fields), fields), fields)
 
 
 CHANGE_COLUMNS = (

@@ -5,6 +5,8 @@ All of it is narrow (no shuffle) except the reports that count by group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +24,19 @@ EVENT_COLUMNS = (
 )
 
 
-def decode_events(records: DataFrame, value: str = "value") -> DataFrame:
+def decode_events(records: DataFrame, value: str = "value", fields: Sequence[str] = ()) -> DataFrame:
     """Add the decoded fields of the ``value`` payload to every record.
 
     Added columns: op, user_id, name, created_ms, modified_ms, event_ts,
     error_reason, key_source (after / before / none; null when the payload is
     not one JSON object) and ts_form. The payload is parsed once per row and
-    each field read from it once.
+    each field read from it once. ``fields`` names further text fields of the
+    image; they never make an event invalid.
     """
-    fields = E.with_envelope_fields(records, value)
+    decoded = E.with_envelope_fields(records, value)
     reason = E.error_reason(F.col("_v"), F.col("op"), F.col("user_id"), F.col("name"), F.col("event_ts"))
-    return fields.withColumn("error_reason", reason).drop("_v", "_after", "_before")
+    more = {field: E.text_field(F.col("_v"), field) for field in fields}
+    return decoded.withColumns({"error_reason": reason, **more}).drop("_v", "_after", "_before")
 
 
 def valid_events(events: DataFrame) -> DataFrame:

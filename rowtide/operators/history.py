@@ -154,3 +154,12 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         "user_id", "change",
         F.when(F.col("change") == "changed", F.col("_diff")).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
     )
+
+
+def deleted_users(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Users whose row was deleted and who are not live at the end."""
+    lives = A.effects(snapshot, changes).groupBy("user_id").agg(
+        F.max(F.col("took_effect") & (F.col("op") == spec.OP_DELETE)).alias("deleted"),
+        F.max_by("live_after", "arrival").alias("live"),
+    )
+    return lives.where(F.col("deleted") & ~F.col("live")).select("user_id")

@@ -24,9 +24,9 @@ def route_by_key(keys: DataFrame, partitions: int = spec.TOPIC_PARTITIONS) -> Da
     )
 
 
-def keyed_lines(lines: DataFrame) -> DataFrame:
+def keyed_lines(lines: DataFrame, value: str = "line") -> DataFrame:
     """Lines with ``record_key`` (the producer's key: after.userId, else before.userId) and ``reject_reason``."""
-    v = E.parse(F.col("line"))
+    v = E.parse(F.col(value))
     key = F.when(E.image(v, "after").isNotNull(), E.string_key(v, "after")).otherwise(E.string_key(v, "before"))
     reason = F.when(v.isNull(), F.lit(spec.MALFORMED)).when(key.isNull(), F.lit(spec.NO_KEY))
     return lines.withColumn("record_key", key).withColumn("reject_reason", reason)
@@ -52,6 +52,25 @@ def publish_records(lines: DataFrame, partitions: int = spec.TOPIC_PARTITIONS) -
     )
 
 
+def repartition_records(records: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """Log records dealt anew to ``partitions`` by their payload's key, and those that have none.
+
+    ``records`` are numbered by arrival. All records of a key come to one
+    partition and keep their order; a partition may be numbered by many tasks.
+    """
+    keyed = keyed_lines(records, "value")
+    placed = keyed.where(F.col("reject_reason").isNull()).select(
+        F.col("log_partition").alias("old_partition"), F.col("log_offset").alias("old_offset"), "arrival", "record_key", "value",
+        partition_for(F.col("record_key"), partitions).alias("log_partition"),
+    )
+    moved = keyed_scan(placed, ["log_partition"], ["arrival"], "arrival", [sum_before("log_offset", _one())])
+    rejected = keyed.where(F.col("reject_reason").isNotNull())
+    return (
+        moved.select("old_partition", "old_offset", "record_key", "value", "log_partition", F.col("log_offset").cast("bigint")),
+        rejected.select("log_partition", "log_offset", "log_ts", "value", "reject_reason"),
+    )
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Kept lines that cannot be published, with the reason."""
     return keyed_lines(lines).where(F.col("reject_reason").isNotNull()).select(

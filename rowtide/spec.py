@@ -41,6 +41,7 @@ NO_KEY = "no_key"
 BAD_TIMESTAMP = "bad_timestamp"
 CONSTRAINT = "constraint"
 LOOKUP_MISS = "lookup_miss"
+BLOCKED = "blocked"
 
 # Columns of the target table, in table order.
 TARGET_COLUMNS = (

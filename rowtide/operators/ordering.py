@@ -107,3 +107,19 @@ def op_counts_per_minute(valid: DataFrame, delay_ms: int = spec.WATERMARK_DELAY_
     return kept.groupBy("window_start", "op").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("keys")
     )
+
+
+def compare_op_counts(streamed: DataFrame, valid: DataFrame, delay_ms: int = spec.WATERMARK_DELAY_MS) -> DataFrame:
+    """What a stream counted per minute and op, beside the on-time and all valid events.
+
+    ``streamed`` has the windows that the stream emitted. Only windows that were
+    final when the stream ended are returned.
+    """
+    minute = F.timestamp_millis(F.floor(F.col("event_ts") / 60000) * 60000)
+    every = valid.groupBy(minute.alias("window_start"), "op").agg(F.count(F.lit(1)).alias("valid_events"))
+    newest = valid.agg(F.max("event_ts").alias("newest"))
+    final = every.join(F.broadcast(newest), F.unix_millis("window_start") + 60000 <= F.col("newest") - delay_ms).drop("newest")
+    on_time = op_counts_per_minute(valid, delay_ms).select("window_start", "op", F.col("events").alias("record_events"))
+    counted = streamed.select("window_start", "op", "events")
+    joined = final.join(on_time, ["window_start", "op"], "left").join(counted, ["window_start", "op"], "left")
+    return joined.select("window_start", "op", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("events", "record_events")], "valid_events")

@@ -26,7 +26,11 @@ def with_event_time(events: DataFrame, delay_ms: int = spec.WATERMARK_DELAY_MS)
 
 def op_counts_stream(records: DataFrame, delay_ms: int = spec.WATERMARK_DELAY_MS) -> DataFrame:
     """A streaming DataFrame of (window_start, op, events, keys) per final one-minute window."""
-    events = D.decode_events(records)
+    return count_ops(D.decode_events(records), delay_ms)
+
+
+def count_ops(events: DataFrame, delay_ms: int = spec.WATERMARK_DELAY_MS) -> DataFrame:
+    """The same counts for a stream of decoded events."""
     timed = with_event_time(events, delay_ms)
     counted = timed.groupBy(F.window("event_time", "1 minute").alias("w"), "op").agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", 0.01).alias("keys")

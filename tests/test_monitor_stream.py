@@ -12,7 +12,7 @@ from helpers import BASE, LOG_SCHEMA, envelope, log_df
 def test_final_windows_and_late_rows(spark):
     work = tempfile.mkdtemp(prefix="monitor-test-")
     landing = os.path.join(work, "in")
-    log_df(spark, [envelope("c", "a", t=1), envelope("u", "a", t=2), envelope("c", "b", t=70)]).write.parquet(
+    log_df(spark, [envelope("c", "a", t=1), envelope("u", "a", t=2), envelope("c", "b", t=70)]).coalesce(1).write.parquet(
         os.path.join(landing, "b1"))
     stream = (spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", 1).parquet(landing))
@@ -20,7 +20,7 @@ def test_final_windows_and_late_rows(spark):
          .queryName("op_counts_test").option("checkpointLocation", os.path.join(work, "ck")).start())
     q.processAllAvailable()
     # The second file moves the watermark to 195 s; its event at 3 s is behind it.
-    log_df(spark, [envelope("u", "b", t=200), envelope("u", "a", t=3)], start=10).write.parquet(
+    log_df(spark, [envelope("u", "b", t=200), envelope("u", "a", t=3)], start=10).coalesce(1).write.parquet(
         os.path.join(landing, "b2"))
     q.processAllAvailable()
     rows = spark.sql("SELECT * FROM op_counts_test").collect()

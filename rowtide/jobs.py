@@ -8,6 +8,7 @@ DataFrame. The jobs wire sources to operators; the operators hold the logic.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,11 @@ from rowtide.operators import ordering as O
 from rowtide.operators import publish as P
 from rowtide.operators import quality as Q
 from rowtide.operators import runs as R
-from rowtide.session import new_work_dir
+from rowtide.session import lasting_dir, new_work_dir
 from rowtide.sinks import files as W
+from rowtide.sinks.jdbc import JdbcTarget
 from rowtide.sinks.table_store import TableStore
+from rowtide.sinks.topic import read_topic_folder, write_topic
 from rowtide.sources.change_files import read_change_files, scan_change_files
 from rowtide.plans.sequence import with_sequence
 from rowtide.sources.change_log import ARRIVAL_ORDER, read_change_log, scan_change_log
@@ -121,14 +124,24 @@ def enrich_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.enrich_tag(log_events(spark, tables_dir))
 
 
-def define_target_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid creates and updates shaped as target-table rows."""
+def database_table(spark: SparkSession, url: str | None = None) -> JdbcTarget:
+    """The user table of a SQL database.
+
+    With no ``url`` it lives in an embedded in-memory database inside this
+    Spark application (no server, no port).
+    """
+    return JdbcTarget(spark, url or f"jdbc:derby:memory:rowtide_{uuid.uuid4().hex[:10]};create=true", properties=DERBY)
+
+
+def define_target_job(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Valid creates and updates shaped as rows of the target table, which is created if it is absent."""
+    database_table(spark, url).ensure_tables()
     return D.define_target(log_events(spark, tables_dir))
 
 
-def validate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Event counts by partition, op and validation outcome."""
-    return D.validate_events(log_events(spark, tables_dir))
+def validate_events_job(spark: SparkSession, tables_dir: str, on_error: str = "flag") -> DataFrame:
+    """Event counts by partition, op and validation outcome; with ``on_error="fail"`` any invalid event fails the run."""
+    return D.validate_events(D.require_valid(log_events(spark, tables_dir), on_error))
 
 
 def schema_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,8 +173,10 @@ def net_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_inserts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user table after only the creates, inserted rows flagged."""
-    return A.apply_inserts(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
+    """The user table after only the creates, inserted rows flagged; conflicting creates go to a report."""
+    start, changes = snapshot(spark, tables_dir), log_changes(spark, tables_dir)
+    W.write_new_table(A.insert_conflicts(start, changes), f"{new_work_dir(spark, 'insert-conflicts')}/conflicts")
+    return A.apply_inserts(start, changes)
 
 
 def apply_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,10 +299,10 @@ def enrich_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that failed decoding, validation or enrichment, written to this run's error table."""
-    path = f"{new_work_dir(spark, 'dead-letter')}/errors"
-    W.write_new_table(Q.dead_letter(log_events(spark, tables_dir), profiles(spark, tables_dir)), path)
-    return spark.read.parquet(path).select(
+    """The error table after adding the records that failed decoding, validation or enrichment."""
+    path = f"{lasting_dir(spark, 'dead-letter', tables_dir)}/errors"
+    W.append_batches(Q.dead_letter(log_events(spark, tables_dir), profiles(spark, tables_dir)), path)
+    return W.newest_batches(spark, path, ["batch_id"]).select(
         "arrival", "log_partition", "log_offset", "batch_id", "user_id", "op", "error_reason", "value")
 
 
@@ -382,14 +397,13 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One history row per batch of every apply run, the final attempt winning.
+    """The history table, one row per batch of every apply run, after adding the logged metrics.
 
-    The rows go to a history table partitioned by query; a rerun rewrites the
-    query's rows, so each batch keeps one row.
+    The final attempt at a batch wins, and a later run's row replaces an earlier one's.
     """
-    path = f"{new_work_dir(spark, 'metrics-history')}/history"
-    W.write_by_batch(R.metrics_history(batch_runs(spark, tables_dir)), path, ["query_id"])
-    return spark.read.parquet(path).select(
+    path = f"{lasting_dir(spark, 'metrics-history', tables_dir)}/history"
+    W.append_batches(R.metrics_history(batch_runs(spark, tables_dir)), path)
+    return W.newest_batches(spark, path, ["query_id", "batch_id"]).select(
         "query_id", "batch_id", "status", "records", "total_ms", "sql_retries", "commit_retries",
         "logged_at", "attempts", "empty")
 
@@ -405,10 +419,10 @@ def retry_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_history_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily trend of the logged batch metrics per query, appended once per query and day."""
-    path = f"{new_work_dir(spark, 'metrics-daily')}/daily"
-    W.write_by_batch(R.metrics_history_daily(batch_runs(spark, tables_dir)), path, ["query_id", "day"])
-    return spark.read.parquet(path).select(
+    """The daily trend table of the logged batch metrics, one row per query and day, after adding this run's."""
+    path = f"{lasting_dir(spark, 'metrics-daily', tables_dir)}/daily"
+    W.append_batches(R.metrics_history_daily(batch_runs(spark, tables_dir)), path)
+    return W.newest_batches(spark, path, ["query_id", "day"]).select(
         "query_id", "day", "batches", "failed_attempts", "records", "avg_total_ms", "max_total_ms",
         "sql_retries", "commit_retries")
 
@@ -431,8 +445,6 @@ def resume_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger row per applied batch under a new query id, and one metrics row per
     applied batch are written under a new folder.
     """
-    import uuid
-
     work = new_work_dir(spark, "resume")
     query_id = f"resume-{uuid.uuid4()}"
     events = O.with_batch(log_events(spark, tables_dir))
@@ -505,14 +517,28 @@ def published_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.publish_records(kept_file_lines(spark, tables_dir))
 
 
+def publish(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+    """Publish the landing lines to a topic folder under ``work``, with rejects and a delivery row per record; return the records."""
+    lines = kept_file_lines(spark, tables_dir)
+    write_topic(P.publish_records(lines), path=f"{work}/topic")
+    W.write_new_table(P.rejected_lines(lines), f"{work}/rejects")
+    written = read_topic_folder(spark, f"{work}/topic")
+    W.write_new_table(written.select("record_key", "log_partition", "log_offset"), f"{work}/delivery")
+    return written
+
+
 def delivery_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per partition, what publishing the landing files wrote."""
-    return P.delivery_report(published_records(spark, tables_dir))
+    """Per partition, what publishing the landing files wrote, from the delivery row of each sent record."""
+    work = new_work_dir(spark, "delivery")
+    publish(spark, tables_dir, work)
+    return P.delivery_report(spark.read.parquet(f"{work}/delivery"))
 
 
 def publish_in_time_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published records with their place in event-time order within their key."""
-    return P.publish_in_time_order(published_records(spark, tables_dir))
+    """Publish the landing lines in event-time order and return each record's place within its key."""
+    path = f"{new_work_dir(spark, 'time-order')}/topic"
+    write_topic(P.publish_in_time_order(published_records(spark, tables_dir)), path=path, columns=P.TIMED_COLUMNS)
+    return read_topic_folder(spark, path, ["file_path", "line_no", "record_key", "log_partition", "event_ts", "key_position"])
 
 
 def stage_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -569,38 +595,16 @@ def stream_dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jdbc_apply_batch_job(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
-    """The database table after applying the change log as one batch, read back.
-
-    With no ``url`` the table lives in an embedded in-memory Derby database
-    inside this Spark application (no server, no port).
-    """
-    from rowtide.sinks.jdbc import JdbcTarget
-
-    if url is None:
-        import uuid
-        url = f"jdbc:derby:memory:rowtide_{uuid.uuid4().hex[:10]};create=true"
-    target = JdbcTarget(spark, url, properties=DERBY)
+    """The database table after applying the change log as one batch, read back."""
+    target = database_table(spark, url)
     target.load(snapshot(spark, tables_dir))
     target.apply_batch(log_changes(spark, tables_dir), "batch-job", 0)
     return target.read().select(*TARGET)
 
 
 def publish_change_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the landing lines to a topic folder, with rejects and a delivery report; return the records.
-
-    The topic, rejects and delivery report are written under a new folder in
-    the checkpoint root; the records are read back from the written topic.
-    """
-    from rowtide.sinks.topic import read_topic_folder, write_topic
-
-    work = new_work_dir(spark, "publish")
-    lines = kept_file_lines(spark, tables_dir)
-    records = P.publish_records(lines)
-    write_topic(records, path=f"{work}/topic")
-    P.rejected_lines(lines).write.parquet(f"{work}/rejects")
-    written = read_topic_folder(spark, f"{work}/topic")
-    written.select("record_key", "log_partition", "log_offset").write.parquet(f"{work}/delivery")
-    return written
+    """Publish the landing lines to a new topic folder and return the records as written."""
+    return publish(spark, tables_dir, new_work_dir(spark, "publish"))
 
 
 def staged_bulk_apply_job(spark: SparkSession, tables_dir: str) -> DataFrame:

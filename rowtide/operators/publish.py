@@ -93,25 +93,25 @@ def delivery_report(published: DataFrame) -> DataFrame:
     )
 
 
+TIMED_COLUMNS = ("file_path", "line_no", "record_key", "value", "log_partition", "log_offset", "event_ts", "key_position")
+
+
 def publish_in_time_order(published: DataFrame) -> DataFrame:
-    """Each published record's place among its key's records by event time (nulls last, then arrival)."""
-    v = E.parse(F.col("value"))
-    timed = published.withColumn("event_ts", E.event_ts(v)).withColumn(
+    """Published records with offsets in event-time order (nulls last, then arrival), and their place within their key."""
+    timed = published.withColumn("event_ts", E.event_ts(E.parse(F.col("value")))).withColumn(
         "_late", F.col("event_ts").isNull().cast("int")
     )
     order = ["_late", "event_ts", "arrival"]
-    ranked = keyed_scan_in_order(timed, ["record_key"], order, [sum_before("_before", _one())])
-    return ranked.select(
-        "file_path", "line_no", "record_key", "log_partition", "event_ts",
-        (F.col("_before") + 1).cast("bigint").alias("key_position"),
-    )
+    ranked = keyed_scan_in_order(timed.drop("log_offset"), ["record_key"], order, [sum_before("_before", _one())])
+    placed = keyed_scan_in_order(ranked, ["log_partition"], order, [sum_before("log_offset", _one())])
+    return placed.withColumn("key_position", (F.col("_before") + 1).cast("bigint")).select(*TIMED_COLUMNS)
 
 
 def misrouted_records(events: DataFrame, partitions: int = spec.TOPIC_PARTITIONS) -> DataFrame:
     """Keyed records stored in another partition than the producer's routing of their key.
 
-    A key's order is only kept within one partition, so such records can be
-    applied out of order relative to the key's other records.
+    Each key's order holds as long as all its records share a partition. These
+    are the records that a producer with this routing would add elsewhere.
     """
     keyed = events.where(F.col("user_id").isNotNull())
     expected = partition_for(F.col("user_id"), partitions)

@@ -42,6 +42,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, purpose: str, tables_dir: str) -> str:
+    """The folder under the checkpoint root in which every run over the same tables finds its side table."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, tables_dir.rstrip('/')).hex[:12]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python code."""
     if path.startswith("file:"):

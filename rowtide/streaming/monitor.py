@@ -11,7 +11,7 @@ definition exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide import spec
@@ -24,15 +24,18 @@ def with_event_time(events: DataFrame, delay_ms: int = spec.WATERMARK_DELAY_MS)
     return timed.withWatermark("event_time", f"{delay_ms // 1000} seconds")
 
 
-def op_counts_stream(records: DataFrame, delay_ms: int = spec.WATERMARK_DELAY_MS) -> DataFrame:
-    """A streaming DataFrame of (window_start, op, events, keys) per final one-minute window."""
-    return count_ops(D.decode_events(records), delay_ms)
+def by_minute(events: DataFrame, *counts: Column, delay_ms: int = spec.WATERMARK_DELAY_MS) -> DataFrame:
+    """``counts`` over the valid events of each event-time minute and op, emitted once the minute is final."""
+    windows = with_event_time(events, delay_ms).groupBy(F.window("event_time", "1 minute").alias("w"), "op").agg(*counts)
+    return windows.select(F.col("w.start").alias("window_start"), *windows.columns[1:])
 
 
 def count_ops(events: DataFrame, delay_ms: int = spec.WATERMARK_DELAY_MS) -> DataFrame:
-    """The same counts for a stream of decoded events."""
-    timed = with_event_time(events, delay_ms)
-    counted = timed.groupBy(F.window("event_time", "1 minute").alias("w"), "op").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", 0.01).alias("keys")
-    )
-    return counted.select(F.col("w.start").alias("window_start"), "op", "events", "keys")
+    """A streaming DataFrame of (window_start, op, events) from a stream of decoded events."""
+    return by_minute(events, F.count(F.lit(1)).alias("events"), delay_ms=delay_ms)
+
+
+def op_counts_stream(records: DataFrame, delay_ms: int = spec.WATERMARK_DELAY_MS) -> DataFrame:
+    """A streaming DataFrame of (window_start, op, events, keys) per final one-minute window of the topic."""
+    keys = F.approx_count_distinct("user_id", 0.01).alias("keys")
+    return by_minute(D.decode_events(records), F.count(F.lit(1)).alias("events"), keys, delay_ms=delay_ms)

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from rowtide.session import checkpoint_root
 
-# Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|iframe|object|svg|math|canvas|head|title|select|textarea|button"
+# Elements whose content is never text of the page. The first kind hides all that follows if it is never closed.
+RAW = {"script", "style", "noscript", "template", "iframe", "title", "textarea"}
+HIDDEN = {*RAW, "object", "svg", "math", "canvas", "head", "select", "button"}
 # Elements that hold other things than the article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "dialog", "menu"}
 # Words in an element's class, id or role that say the same.
@@ -32,17 +33,23 @@ ASIDE_NAMES = set(
     footer banner cookie cookies consent notice newsletter subscribe comment comments share social related search
     contentinfo complementary form""".split()
 )
+# Words that may stand beside them in a compound name, as in "site-footer".
+PLACES = set("site page main top bottom left right global primary secondary box slot wrapper wrap container block widget bar list section area unit links".split())
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = {"article", "main"}
 MOST_CLASSES = 2000
 STRONGEST = 3.0
 
+# A comment, another declaration, or a tag with its attributes. A quote counts only after an equals sign. What
+# never ends goes on to the page's end, and no part is read twice (the quantifiers with a second + give nothing back).
 _markup = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<({HIDDEN})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
-    re.S | re.I,
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|"""
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+|))*+)(?:>|\Z)""",
+    re.S,
 )
-_names = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_parts = re.compile(r"[A-Za-z]+")
+_closing = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for tag in HIDDEN}
+_names = re.compile(r"""(?<![^\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_parts = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
 @dataclass
@@ -54,31 +61,51 @@ class Block:
     tags: tuple[str, ...]  # tags since the block before
 
 
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role names something beside the article: "ad", "cookie-banner", but not "form-of-government"."""
+    parts = {part.lower() for part in _parts.findall(name)}
+    return not ASIDE_NAMES.isdisjoint(parts) and parts <= ASIDE_NAMES | PLACES
+
+
 def is_aside(tag: str, attributes: str) -> bool:
     if tag in ASIDE:
         return True
-    names = " ".join("".join(m) for m in _names.findall(attributes)) if attributes and tag not in ("html", "body") else ""
-    return bool(names) and any(p.lower() in ASIDE_NAMES for p in _parts.findall(names))
+    if not attributes or tag in ("html", "body"):
+        return False
+    return any(names_aside(name) for found in _names.findall(attributes) for name in "".join(found).split())
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The text blocks of a page in order, with character references decoded and white space as single spaces."""
-    opened: list[tuple[str, bool]] = []  # elements around the current place, and whether each is beside the article
+    opened: list[tuple[str, int]] = [("", 0)]  # elements around this place, and how many up to each are beside the article
+    within = Counter()  # the same elements by name
+    void = 0  # so many of those beside the article don't count, as the article began within them
     kind, held, tags, at = "body", [], [], 0
+    unclosed: set[str] = set()  # hidden elements that are not closed any more
 
     def ended() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            yield Block(kind, text, any(a for _, a in opened), any(t in ARTICLE for t, _ in opened), tuple(tags))
+            yield Block(kind, text, opened[-1][1] > void, any(within[t] for t in ARTICLE), tuple(tags))
             tags.clear()
 
-    for found in _markup.finditer(page):
+    while found := _markup.search(page, at):
         held.append(page[at : found.start()])
         at = found.end()
-        closing, tag, attributes = found[2], (found[3] or "").lower(), found[4]
+        closing, tag, attributes = found[1], (found[2] or "").lower(), found[3]
         if not tag:
             continue
+        if tag in HIDDEN:
+            if closing or tag in unclosed or (attributes.endswith("/") and tag in ("svg", "math")):
+                continue
+            if end := _closing[tag].search(page, at):
+                at = end.end()
+            elif tag in RAW:
+                at = len(page)
+            else:
+                unclosed.add(tag)
+            continue
         if tag in INLINE:
             if tag in ("br", "img", "wbr"):
                 held.append(" ")
@@ -87,19 +114,23 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         yield from ended()
         tags.append(tag)
+        ends = tag if closing and within[tag] else ""
+        if not closing and tag in ("p", "li") and opened[-1][0] == tag:  # these end where the next one begins
+            ends = tag
+        while ends:
+            last = opened.pop()[0]
+            within[last] -= 1
+            if last == ends:
+                break
+        void = min(void, opened[-1][1])
         if closing:
-            if any(t == tag for t, _ in opened):
-                while opened.pop()[0] != tag:
-                    pass
-            kind = opened[-1][0] if opened else "body"
+            kind = opened[-1][0] or "body"
         else:
             if tag in ARTICLE:  # an advert or menu that was never closed ends here
-                opened = [(t, False) for t, _ in opened]
-            if tag == "p" or tag == "li":  # these end where the next one begins
-                while opened and opened[-1][0] == tag:
-                    opened.pop()
+                void = opened[-1][1]
             if tag not in ("hr", "meta", "link", "input", "col", "source", "track", "area", "base", "embed", "param"):
-                opened.append((tag, is_aside(tag, attributes)))
+                opened.append((tag, opened[-1][1] + is_aside(tag, attributes)))
+                within[tag] += 1
             kind = tag
     held.append(page[at:])
     yield from ended()

@@ -1,6 +1,7 @@
 """Classifiers on held-out rows, and main texts of small pages. All texts are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 
@@ -92,6 +93,21 @@ def test_main_text(spark):
     assert found == {1: text, 2: text, 3: "", 4: "", 5: ""}
 
 
+def test_broken_markup_loses_no_text():
+    texts = lambda page: [b.text for b in pages.blocks(page) if not b.aside]
+    assert texts("<p title=it's>Hello</p><p>I don't know</p>") == ["Hello", "I don't know"]
+    assert texts('<article><p class="form-of-government">A</p><p class="site-footer">B</p><div class="ad">C</div></article>') == ["A"]
+    assert texts("<p>one <button>two three</p><p>four <svg/>five</p> a < b </ x> c") == ["one two three", "four five", "a < b c"]
+    assert texts("<p>one</p><script>two") == ["one"] and texts("<!--> a --> b") == ["a --> b"]
+
+
+def test_a_long_page_of_open_tags_takes_linear_time():
+    for part in ('<a b="', "<a b='", "<p ", "<button>x", "<!-", "<script", "</", "<a b=", "<svg><p>", "<nav>x<article>", "<div>x</p>"):
+        began = time.process_time()
+        list(pages.blocks(part * (1_000_000 // len(part))))
+        assert time.process_time() - began < 20, part
+
+
 def test_rare_elements_share_the_weight_of_their_kind(spark):
     rows = [(k, "u", f"<x-{k}>one two three four</x-{k}><article><p>five six seven</p></article><y-{k}>eight nine ten</y-{k}>") for k in range(30)]
     table = spark.createDataFrame(rows, "page_id int, url string, html string")

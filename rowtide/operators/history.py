@@ -163,3 +163,12 @@ def deleted_users(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         F.max_by("live_after", "arrival").alias("live"),
     )
     return lives.where(F.col("deleted") & ~F.col("live")).select("user_id")
+
+
+def corrections(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """What to insert, update and delete in ``stored`` to get ``right``; a row to delete has only its key."""
+    columns = spec.TARGET_COLUMNS[1:]
+    old = stored.select("user_id", F.struct(*columns).alias("old"))
+    both = old.join(right.select("user_id", F.struct(*columns).alias("new")), "user_id", "full_outer")
+    action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("user_id", action.alias("action"), *[f"new.{c}" for c in columns])

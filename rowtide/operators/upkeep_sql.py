@@ -1,6 +1,6 @@
 """The upkeep jobs restated in DuckDB SQL, for checking the Spark jobs."""
 
-from rowtide.operators.apply_sql import ARRIVAL_EFFECTS
+from rowtide.operators.apply_sql import APPLY_CHANGES, ARRIVAL_EFFECTS, FINAL_TABLE, _effects
 from rowtide.operators.decode_sql import LOG_EVENTS, RECORDS_CTE
 
 TARGET = "fin.user_id, fin.name, fin.enriched_data, fin.created_timestamp, fin.last_modified_timestamp"
@@ -71,3 +71,15 @@ FROM rec LEFT JOIN hit USING (arrival)
 STREAM_ARCHIVE_TOPIC = "WITH " + RECORDS_CTE + """
 SELECT log_partition, log_offset, log_ts, record_key, value, CAST(log_ts AT TIME ZONE 'UTC' AS DATE) AS day FROM rec
 """
+
+WITHOUT_PERIOD = _effects(where="AND NOT (log_ts >= TIMESTAMPTZ '2026-03-10 00:00:00+00' AND log_ts < TIMESTAMPTZ '2026-03-11 00:00:00+00')")
+
+UNDO_FAULTY_PERIOD = f"""
+WITH stored AS ({APPLY_CHANGES}), wanted AS ({WITHOUT_PERIOD + FINAL_TABLE})
+SELECT coalesce(w.user_id, s.user_id) AS user_id,
+       CASE WHEN s.user_id IS NULL THEN 'insert' WHEN w.user_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+       w.name, w.enriched_data, w.created_timestamp, w.last_modified_timestamp
+FROM stored s FULL JOIN wanted w ON s.user_id = w.user_id
+WHERE s.user_id IS NULL OR w.user_id IS NULL OR (s.name, s.enriched_data, s.created_timestamp, s.last_modified_timestamp)
+      IS DISTINCT FROM (w.name, w.enriched_data, w.created_timestamp, w.last_modified_timestamp)
+"""

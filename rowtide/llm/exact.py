@@ -1,10 +1,13 @@
 """Exact duplicates by an extendible-hash index kept in shared files.
 
-Texts are hashed to 64-bit keys. Each task owns a share of the keys and keeps
-its texts in an extendible hash table: a bucket that grows too full is split in
-two, and the directory of buckets doubles when it has no room for the new one.
-Texts with the same key stand in one chain and are told apart by their bytes.
-The buckets are then written as a table that other jobs can look texts up in.
+Texts are hashed to 64-bit keys. Each task owns a share of the keys and takes
+its texts in ascending order of the key, so that Spark's sort, which spills,
+holds the texts and the task only those of one key: they stand in one chain and
+are told apart by their bytes. Of a finished chain only digests remain, in an
+extendible hash table: a bucket that grows too full is split in two, and the
+directory of buckets doubles when it has no room for the new one. A table is
+written after ``SEGMENT_KEYS`` keys and the next one begins, so an owner's
+memory doesn't grow with its share.
 
 Copies that one input task reads are merged before the shuffle, so a text that
 a third of all documents share reaches its owner as one row per input task.
@@ -23,7 +26,10 @@ from pyspark.sql import functions as F
 from rowtide.session import new_work_dir
 
 BUCKET_KEYS = 512
+MOST_BITS = 20  # the directory stops doubling here; buckets then grow instead
+SEGMENT_KEYS = 1 << 18
 HELD_BYTES = 64 << 20
+HOT_SHARE = 1000  # a text is hot when at least one in so many rows has it, so there are at most so many hot texts
 INDEX = "bucket bigint, depth int, key bigint, text_sha256 string, keep_id bigint, group_size bigint"
 ARROW_INDEX = pa.schema(
     [
@@ -44,28 +50,28 @@ def normalised(text: str = "text") -> Column:
 
 @dataclass
 class Bucket:
-    depth: int = 0
-    chains: dict[int, list[list]] = field(default_factory=dict)  # key -> [text, smallest id, copies]
+    low_bits: int = 0  # shared by all its keys
+    depth: int = 0  # how many bits that are
+    chains: dict[int, list[list]] = field(default_factory=dict)  # key -> [text or its digest, smallest id, copies]
 
 
 class ExtendibleHash:
-    """Texts by key. ``directory[low bits of the key]`` is the bucket that holds it."""
+    """Chains by key. ``directory[low bits of the key]`` is the bucket that holds it."""
 
     def __init__(self, bucket_keys: int = BUCKET_KEYS):
-        self.bucket_keys, self.directory = bucket_keys, [Bucket()]
+        self.bucket_keys, self.directory, self.keys = bucket_keys, [Bucket()], 0
 
-    def add(self, key: int, text: bytes, doc_id: int | None, copies: int) -> None:
+    def chain(self, key: int) -> list[list]:
+        """The chain of ``key``, a new one if there is none yet."""
         bucket = self.directory[key & (len(self.directory) - 1)]
-        chain = bucket.chains.setdefault(key, [])
-        for entry in chain:
-            if entry[0] == text:
-                entry[1] = min((i for i in (entry[1], doc_id) if i is not None), default=None)
-                entry[2] += copies
-                return
-        chain.append([text, doc_id, copies])
-        while len(bucket.chains) > self.bucket_keys:
-            self.split(bucket)
-            bucket = self.directory[key & (len(self.directory) - 1)]
+        found = bucket.chains.get(key)
+        if found is None:
+            found = bucket.chains[key] = []
+            self.keys += 1
+            while len(bucket.chains) > self.bucket_keys and bucket.depth < MOST_BITS:
+                self.split(bucket)
+                bucket = self.directory[key & (len(self.directory) - 1)]
+        return found
 
     def split(self, bucket: Bucket) -> None:
         """Move the keys with the next bit set into a bucket of their own."""
@@ -73,17 +79,24 @@ class ExtendibleHash:
             self.directory += self.directory
         bit = 1 << bucket.depth
         bucket.depth += 1
-        other = Bucket(bucket.depth, {k: c for k, c in bucket.chains.items() if k & bit})
+        other = Bucket(bucket.low_bits | bit, bucket.depth, {k: c for k, c in bucket.chains.items() if k & bit})
         bucket.chains = {k: c for k, c in bucket.chains.items() if not k & bit}
-        for i in range(len(self.directory)):
-            if self.directory[i] is bucket and i & bit:
-                self.directory[i] = other
+        for place in range(other.low_bits, len(self.directory), bit << 1):
+            self.directory[place] = other
 
-    def buckets(self) -> Iterator[tuple[int, Bucket]]:
-        """Each bucket once, with the low bits that all its keys share."""
-        for i, bucket in enumerate(self.directory):
-            if i < 1 << bucket.depth:
-                yield i, bucket
+    def buckets(self) -> Iterator[Bucket]:
+        """Each bucket once."""
+        return (bucket for place, bucket in enumerate(self.directory) if place == bucket.low_bits)
+
+
+def count_text(chain: list[list], text: bytes, doc_id: int | None, copies: int) -> None:
+    """Add copies of a text to the chain of its key."""
+    for entry in chain:
+        if entry[0] == text:
+            entry[1] = min((i for i in (entry[1], doc_id) if i is not None), default=None)
+            entry[2] += copies
+            return
+    chain.append([text, doc_id, copies])
 
 
 def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +104,7 @@ def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen, held = ExtendibleHash(), 0
     for batch in batches:
         for key, text, doc_id in zip(batch.column("key").to_pylist(), batch.column("body").to_pylist(), batch.column("doc_id").to_pylist()):
-            seen.add(key, text, doc_id, 1)
+            count_text(seen.chain(key), text, doc_id, 1)
         held += batch.nbytes
         if held > HELD_BYTES:
             yield from entries(seen)
@@ -100,7 +113,7 @@ def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def entries(table: ExtendibleHash) -> Iterator[pa.RecordBatch]:
-    for _, bucket in table.buckets():
+    for bucket in table.buckets():
         rows = [(key, *entry) for key, chain in bucket.chains.items() for entry in chain]
         if rows:
             yield pa.RecordBatch.from_arrays(
@@ -110,19 +123,32 @@ def entries(table: ExtendibleHash) -> Iterator[pa.RecordBatch]:
 
 
 def own_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Build the index of the keys that this task owns."""
-    table = ExtendibleHash()
+    """Build the index of the keys that this task owns, whose rows come in order of the key."""
+    table, last, chain = ExtendibleHash(), None, []
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("key", "body", "doc_id", "copies"))):
-            table.add(*row)
-    for low_bits, bucket in table.buckets():
-        rows = [
-            {"bucket": low_bits, "depth": bucket.depth, "key": key, "text_sha256": hashlib.sha256(text).hexdigest(), "keep_id": keep, "group_size": copies}
-            for key, chain in bucket.chains.items()
-            for text, keep, copies in chain
-        ]
+        for key, *copy in zip(*(batch.column(c).to_pylist() for c in ("key", "body", "doc_id", "copies"))):
+            if key != last:
+                finish(chain)
+                if table.keys >= SEGMENT_KEYS:
+                    yield from index_rows(table)
+                    table = ExtendibleHash()
+                last, chain = key, table.chain(key)
+            count_text(chain, *copy)
+    finish(chain)
+    yield from index_rows(table)
+
+
+def finish(chain: list[list]) -> None:
+    """Put digests in place of the texts of a chain that is complete."""
+    for entry in chain:
+        entry[0] = hashlib.sha256(entry[0]).hexdigest()
+
+
+def index_rows(table: ExtendibleHash) -> Iterator[pa.RecordBatch]:
+    for bucket in table.buckets():
+        rows = [(bucket.low_bits, bucket.depth, key, *entry) for key, chain in bucket.chains.items() for entry in chain]
         if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=ARROW_INDEX)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), ARROW_INDEX)], schema=ARROW_INDEX)
 
 
 def write_index(docs: DataFrame, path: str) -> None:
@@ -131,7 +157,14 @@ def write_index(docs: DataFrame, path: str) -> None:
         F.xxhash64("body").alias("key"), F.col("body").cast("binary").alias("body"), "doc_id"
     )
     merged = keyed.mapInArrow(merge_copies, "key bigint, body binary, doc_id bigint, copies bigint")
-    merged.repartition("key").mapInArrow(own_keys, INDEX).write.parquet(path)
+    merged.repartition("key").sortWithinPartitions("key").mapInArrow(own_keys, INDEX).write.parquet(path)
+
+
+def new_index(docs: DataFrame) -> DataFrame:
+    """Index ``docs`` in a new shared folder and read the entries back."""
+    path = new_work_dir(docs.sparkSession, "text-index")
+    write_index(docs, path)
+    return docs.sparkSession.read.parquet(path).select("text_sha256", "keep_id", "group_size")
 
 
 def mark_duplicates(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -140,17 +173,37 @@ def mark_duplicates(docs: DataFrame, keep: list[str]) -> DataFrame:
     Texts are equal when they differ in ASCII white space between words only; a
     null text is an empty one. ``keep_id`` is the smallest ``doc_id`` of the
     group, null if it has none. An empty table gives an empty result.
+
+    Rows find their text's entry by its digest. The few hot texts' entries are
+    broadcast, and their rows are spread over all tasks of the join for the rest.
     """
-    path = new_work_dir(docs.sparkSession, "text-index")
-    write_index(docs, path)
-    index = docs.sparkSession.read.parquet(path).select("key", "text_sha256", "keep_id", "group_size")
-    body = normalised()
+    index = new_index(docs)
+    total = index.agg(F.sum("group_size")).first()[0] or 0
+    is_hot = F.col("group_size") * HOT_SHARE >= total
+    hot = index.where(is_hot).select("text_sha256", F.struct("keep_id", "group_size").alias("hot"))
+    rest = index.where(~is_hot).select(F.col("text_sha256").alias("wanted"), F.struct("keep_id", "group_size").alias("entry"))
     carried = [F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")] if keep else []
-    rows = docs.select(*carried, F.col("doc_id").cast("long").alias("doc_id"), F.sha2(body, 256).alias("text_sha256"))
-    return rows.join(index.drop("key"), "text_sha256")
+    rows = docs.select(*carried, F.col("doc_id").cast("long").alias("doc_id"), F.sha2(normalised(), 256).alias("text_sha256"))
+    rows = rows.join(F.broadcast(hot), "text_sha256", "left")
+    elsewhere = F.concat(F.lit("hot "), F.coalesce("doc_id", F.lit(0)).cast("string"))  # no digest looks like this
+    found = rows.withColumn("wanted", F.when(F.col("hot").isNull(), F.col("text_sha256")).otherwise(elsewhere)).join(rest, "wanted", "left")
+    entry = F.coalesce("hot", "entry")
+    return found.select(
+        "text_sha256", *["row"] * bool(keep), "doc_id", entry["keep_id"].alias("keep_id"), entry["group_size"].alias("group_size")
+    )
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` per different text, with all its columns: the one with the smallest ``doc_id``."""
-    kept = mark_duplicates(docs, keep=docs.columns).where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return kept.dropDuplicates(["text_sha256"]).select("row.*")  # rows may share an id
+    """One row of ``docs`` per different text, with all its columns: the one with the smallest ``doc_id``.
+
+    Text and id together are the key of the join, so copies of one text with
+    ids of their own are spread over its tasks.
+    """
+
+    def place(doc_id: str) -> Column:
+        return F.concat("text_sha256", F.lit(" "), F.coalesce(F.col(doc_id).cast("string"), F.lit("")))
+
+    first = new_index(docs).select(place("keep_id").alias("place"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.sha2(normalised(), 256).alias("text_sha256"), F.col("doc_id").cast("long").alias("_id"))
+    kept = rows.select("row", place("_id").alias("place")).join(first, "place", "left_semi")
+    return kept.dropDuplicates(["place"]).select("row.*")  # rows may share an id

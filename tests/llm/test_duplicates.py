@@ -1,9 +1,11 @@
 """Exact and near duplicates, and near vectors, against brute force."""
 
+import hashlib
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rowtide.llm import embeddings, exact, near
@@ -69,13 +71,41 @@ def test_exact_duplicates(odd_docs):
     assert kept.columns == odd_docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4, 5, 6, 7, 8, 10]
 
 
+@pytest.mark.parametrize("hot_share", [1, 3, 10**6])
+def test_exact_duplicates_equal_a_grouping(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(exact, "HOT_SHARE", hot_share)  # from no hot text to all of them
+    rng = random.Random(hot_share)
+    docs = [(None if k % 50 == 0 else k, "hot  text" if k % 3 else f"t{rng.randrange(60)}") for k in range(600)]
+    smallest, size = {}, {}
+    for doc_id, text in docs:
+        smallest[text] = min((i for i in (smallest.get(text), doc_id) if i is not None), default=None)
+        size[text] = size.get(text, 0) + 1
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = [(r.doc_id, r.keep_id, r.group_size) for r in exact.mark_duplicates(table, keep=[]).collect()]
+    assert sorted(found, key=repr) == sorted([(i, smallest[t], size[t]) for i, t in docs], key=repr)
+    assert sorted((r.doc_id, r.text) for r in exact.drop_duplicates(table).collect()) == sorted((i, t) for t, i in smallest.items())
+
+
+def test_index_in_segments_holds_every_text_once(monkeypatch):
+    monkeypatch.setattr(exact, "SEGMENT_KEYS", 7)
+    rows = [(key, text, key, 1) for key in range(-20, 20) for text in (b"x", b"y", b"x")]
+    kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64())
+    batches = [
+        pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i : i + 5]), kinds)], ["key", "body", "doc_id", "copies"])
+        for i in range(0, len(rows), 5)
+    ]
+    entries = [tuple(r.values())[2:] for batch in exact.own_keys(iter(batches)) for r in batch.to_pylist()]
+    digests = [(hashlib.sha256(text).hexdigest(), copies) for text, copies in ((b"x", 2), (b"y", 1))]
+    assert sorted(entries) == sorted((key, digest, key, copies) for key in range(-20, 20) for digest, copies in digests)
+
+
 def test_hash_table_splits_and_tells_collisions_apart():
     table = exact.ExtendibleHash(bucket_keys=2)
     for key in range(64):
-        table.add(key, b"one", key, 1)
-        table.add(key, b"two", key, 1)
-        table.add(key, b"one", key - 1, 2)
-    entries = {(key, bytes(text)): (keep, copies) for _, b in table.buckets() for key, chain in b.chains.items() for text, keep, copies in chain}
+        for text, doc_id, copies in ((b"one", key, 1), (b"two", key, 1), (b"one", key - 1, 2)):
+            exact.count_text(table.chain(key), text, doc_id, copies)
+    assert all(table.directory[i] is b for b in table.buckets() for i in range(b.low_bits, len(table.directory), 1 << b.depth))
+    entries = {(key, bytes(text)): (keep, copies) for b in table.buckets() for key, chain in b.chains.items() for text, keep, copies in chain}
     assert len(table.directory) >= 32 and len(entries) == 128
     assert all(entries[key, b"one"] == (key - 1, 3) for key in range(64))
 

@@ -104,13 +104,15 @@ def event_ts(v: Column) -> Column:
     )
 
 
+def image_text(v: Column, which: str, field: str) -> Column:
+    """A field of the ``before`` or ``after`` image when it is a JSON string, else null."""
+    path = f"$.{which}.{field}"
+    return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+
+
 def text_field(v: Column, field: str) -> Column:
     """Another field of the chosen image when it is a JSON string, else null."""
-    def of(which: str) -> Column:
-        path = f"$.{which}.{field}"
-        return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
-
-    return F.when(image(v, "after").isNotNull(), of("after")).otherwise(of("before"))
+    return F.when(image(v, "after").isNotNull(), image_text(v, "after", field)).otherwise(image_text(v, "before", field))
 
 
 def with_envelope_fields(df, value: str = "value"):

@@ -25,6 +25,7 @@ from rowtide.operators import ordering as O
 from rowtide.operators import publish as P
 from rowtide.operators import quality as Q
 from rowtide.operators import runs as R
+from rowtide.operators.feed import lost_changes
 from rowtide.session import lasting_dir, new_work_dir
 from rowtide.sinks import files as W
 from rowtide.sinks.jdbc import JdbcTarget
@@ -59,16 +60,17 @@ APPLY_INPUT = (
 )
 
 
-def log_changes(spark: SparkSession, tables_dir: str, records: DataFrame | None = None, fields: Sequence[str] = ()) -> DataFrame:
+def log_changes(spark: SparkSession, tables_dir: str, records: DataFrame | None = None, fields: Sequence[str] = (), before: Sequence[str] = ()) -> DataFrame:
     """Valid change rows of the log, numbered by arrival.
 
     Payloads are decoded before the arrival shuffle and only the decoded
     fields travel on: the raw JSON is neither shuffled nor kept. ``fields`` names
-    further text fields of the image to keep.
+    further text fields of the image to keep, ``before`` those of the before image.
     """
     if records is None:
         records = read_change_log(spark, _path(tables_dir, "change_log"))
-    slim = D.decode_events(records, fields=fields).select(*APPLY_INPUT, *fields)
+    decoded, fields = D.decode_events(records, fields=fields, before=before), [*fields, *[f"before_{f}" for f in before]]
+    slim = decoded.select(*APPLY_INPUT, *fields)
     numbered = with_sequence(slim, ARRIVAL_ORDER, "arrival", distinct=True)
     return A.change_rows(D.valid_events(numbered), fields)
 
@@ -245,8 +247,12 @@ def duplicate_creates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.duplicate_creates(snapshot(spark, tables_dir), log_changes(spark, tables_dir))
 
 
-# ---- order and batches -------------------------------------------------------
+def lost_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Updates and deletes whose before image disagrees with the stored row: an earlier change was lost, repeated or out of order."""
+    return lost_changes(snapshot(spark, tables_dir), log_changes(spark, tables_dir, before=["userId", "name"]))
+
 
+# ---- order and batches -------------------------------------------------------
 
 
 def key_ordered_job(spark: SparkSession, tables_dir: str) -> DataFrame:

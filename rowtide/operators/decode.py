@@ -24,18 +24,20 @@ EVENT_COLUMNS = (
 )
 
 
-def decode_events(records: DataFrame, value: str = "value", fields: Sequence[str] = ()) -> DataFrame:
+def decode_events(records: DataFrame, value: str = "value", fields: Sequence[str] = (), before: Sequence[str] = ()) -> DataFrame:
     """Add the decoded fields of the ``value`` payload to every record.
 
     Added columns: op, user_id, name, created_ms, modified_ms, event_ts,
     error_reason, key_source (after / before / none; null when the payload is
     not one JSON object) and ts_form. The payload is parsed once per row and
     each field read from it once. ``fields`` names further text fields of the
-    image; they never make an event invalid.
+    image, ``before`` those of the before image (as ``before_<field>``); they
+    never make an event invalid.
     """
     decoded = E.with_envelope_fields(records, value)
     reason = E.error_reason(F.col("_v"), F.col("op"), F.col("user_id"), F.col("name"), F.col("event_ts"))
     more = {field: E.text_field(F.col("_v"), field) for field in fields}
+    more |= {f"before_{field}": E.image_text(F.col("_v"), "before", field) for field in before}
     return decoded.withColumns({"error_reason": reason, **more}).drop("_v", "_after", "_before")
 
 

@@ -83,3 +83,39 @@ FROM stored s FULL JOIN wanted w ON s.user_id = w.user_id
 WHERE s.user_id IS NULL OR w.user_id IS NULL OR (s.name, s.enriched_data, s.created_timestamp, s.last_modified_timestamp)
       IS DISTINCT FROM (w.name, w.enriched_data, w.created_timestamp, w.last_modified_timestamp)
 """
+
+LOST_CHANGES = ARRIVAL_EFFECTS + """
+, asked AS (
+  SELECT arrival, ev.op, json_extract_string(j, '$.before.userId') AS user_id, json_extract_string(j, '$.before.name') AS before_name
+  FROM img JOIN ev USING (arrival)
+  WHERE error_reason IS NULL AND ev.op IN ('u', 'd')
+    AND json_type(j, '$.before.userId') = 'VARCHAR' AND json_type(j, '$.before.name') = 'VARCHAR'
+)
+SELECT a.arrival, a.op, a.user_id, before_name, CASE WHEN e.op <> 'd' THEN e.name END AS stored_name,
+       CASE WHEN e.arrival > 0 THEN e.arrival END AS last_change
+FROM asked a ASOF LEFT JOIN (SELECT * FROM eff WHERE took) e ON a.user_id = e.user_id AND a.arrival > e.arrival
+WHERE e.op IS NULL OR e.op = 'd' OR e.name IS DISTINCT FROM before_name
+"""
+
+STREAM_TABLE_CHANGES = ARRIVAL_EFFECTS + """
+, row_after AS (
+  SELECT arrival, user_id, op, CASE WHEN op <> 'd' THEN name END AS name, CASE WHEN op <> 'd' THEN enriched_data END AS enriched_data,
+         CASE WHEN op <> 'd' THEN last_value(CASE WHEN op IN ('s', 'c') THEN created_at END IGNORE NULLS) OVER until_now END AS created,
+         CASE WHEN op <> 'd' THEN modified_at END AS modified, count(*) FILTER (WHERE op <> 's') OVER until_now AS change_no
+  FROM eff WHERE took WINDOW until_now AS (PARTITION BY user_id ORDER BY arrival ROWS UNBOUNDED PRECEDING)
+)
+, both_rows AS (
+  SELECT *, lag(name) OVER w AS old_name, lag(enriched_data) OVER w AS old_data, lag(created) OVER w AS old_created, lag(modified) OVER w AS old_modified
+  FROM row_after WINDOW w AS (PARTITION BY user_id ORDER BY arrival)
+)
+SELECT log_partition AS source_partition, log_offset AS source_offset, user_id, op, change_no,
+       old_name AS before_name, old_data AS before_enriched_data, old_created AS before_created_timestamp, old_modified AS before_last_modified_timestamp,
+       name AS after_name, enriched_data AS after_enriched_data, created AS after_created_timestamp, modified AS after_last_modified_timestamp
+FROM both_rows JOIN rec USING (arrival)
+"""
+
+STREAM_LIVE_USER_COUNTS = ARRIVAL_EFFECTS + """
+SELECT country_code, tier, count(*) FILTER (WHERE op = 's') AS started, count(*) FILTER (WHERE op = 'c') AS created,
+       count(*) FILTER (WHERE op = 'd') AS deleted, started + created - deleted AS live_users
+FROM eff LEFT JOIN user_profiles p ON p.user_id = eff.user_id WHERE took AND op <> 'u' GROUP BY country_code, tier
+"""

@@ -6,6 +6,8 @@ Layout under ``root``, every folder named by the attempt that wrote it:
 * ``changes/`` - the keys that a batch changed: the new row, or a mark that it is gone;
 * ``taken/`` - partition and offset of each log record that a batch took in;
 * ``errors/`` - invalid events that a batch set aside;
+* ``totals/`` - running totals by key, of each batch those that it changed;
+* ``topic/`` - records that a batch published;
 * ``metrics/`` - one row per attempted batch;
 * ``commits/`` - the ledger, and which of the folders make up the table.
 
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 
 from rowtide import spec
 from rowtide.operators import apply as A
+from rowtide.sinks.topic import write_topic
 from rowtide.sinks.commits import CommitLog, new_attempt, offset_ranges, overlap
 
 METRICS_SCHEMA = T.StructType([
@@ -42,9 +45,9 @@ METRICS_SCHEMA = T.StructType([
 ])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType | str, nested: bool = True) -> DataFrame:
     try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+        return spark.read.schema(schema).option("recursiveFileLookup", nested).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -86,6 +89,20 @@ class TableStore:
         noted = _read(self.spark, f"{self.root}/errors", T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
         return noted.join(self.ledger().select("attempt"), "attempt", "left_semi").select(*schema.names)
 
+    def published(self, columns: str) -> DataFrame:
+        """Records published by committed batches: ``columns`` and their place in the topic."""
+        noted = _read(self.spark, f"{self.root}/topic", f"{columns}, log_offset bigint, attempt string, log_partition int", nested=False)
+        return noted.join(self.ledger().select("attempt"), "attempt", "left_semi").drop("attempt")
+
+    def totals(self, columns: str) -> DataFrame:
+        """The running totals: ``key`` and ``counts``, of the types in ``columns``."""
+        parts = self.commits.latest().get("totals")
+        return self._newest_totals(parts) if parts else self.spark.createDataFrame([], columns)
+
+    def _newest_totals(self, parts: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*[f"{self.root}/totals/{p}" for p in parts])
+        return rows.groupBy("key").agg(F.max_by("counts", "version").alias("counts"))
+
     def is_committed(self, query_id: str, batch_id: int) -> bool:
         return self.commits.has(query_id, batch_id)
 
@@ -116,7 +133,7 @@ class TableStore:
         of them overlap with those at hand, and no noted record is read.
         """
         ranges = offset_ranges(records)
-        older = [note["attempt"] for note in self.commits.latest().get("taken", []) if overlap(ranges, note["ranges"])]
+        older = [note["attempt"] for note in (self.commits.latest().get("taken") or []) if overlap(ranges, note["ranges"])]
         if not older:
             return records
         seen = self.spark.read.parquet(*[f"{self.root}/taken/{a}" for a in older])
@@ -130,6 +147,8 @@ class TableStore:
         records: int,
         taken: DataFrame | None = None,
         errors: DataFrame | None = None,
+        totals: DataFrame | None = None,
+        published: DataFrame | None = None,
     ) -> int | None:
         """Commit one batch of valid change rows, with the records it took in and its errors.
 
@@ -137,14 +156,19 @@ class TableStore:
         milliseconds that the commit itself took, or None if the batch was committed before.
         """
         rows = None if changes is None else A.changed_rows(self.current(), changes)
-        return self.write_batch(query_id, batch_id, rows, records, taken, errors)
+        return self.write_batch(query_id, batch_id, rows, records, taken, errors, totals, published)
 
-    def write_batch(self, query_id, batch_id, rows: DataFrame | None, records, taken=None, errors=None) -> int | None:
-        """Like ``apply_batch``, for changed rows that are known: the table's columns and ``gone``."""
+    def write_batch(
+        self, query_id, batch_id, rows: DataFrame | None, records, taken=None, errors=None, totals=None, published=None
+    ) -> int | None:
+        """Like ``apply_batch``, for changed rows that are known: the table's columns and ``gone``.
+
+        ``totals`` (``key``, ``counts``) replace those of their keys, ``published`` are records for the topic.
+        """
         if self.is_committed(query_id, batch_id):
             return None
         attempt, last = new_attempt(query_id, batch_id), self.commits.latest()
-        state = {key: last.get(key) for key in ("base", "changes", "taken")}
+        state = {key: last.get(key) for key in ("base", "changes", "taken", "totals")}
         if rows is not None:
             numbered = rows.withColumn("version", F.lit(last["version"] + 1).cast("bigint"))
             numbered.write.parquet(self._new_folder("changes", attempt))
@@ -155,6 +179,11 @@ class TableStore:
             state["taken"] = [*(state["taken"] or []), {"attempt": attempt, "ranges": offset_ranges(places), "batches": 1}]
         if errors is not None:
             errors.withColumn("attempt", F.lit(attempt)).write.parquet(self._new_folder("errors", attempt))
+        if totals is not None:
+            totals.withColumn("version", F.lit(last["version"] + 1).cast("bigint")).write.parquet(self._new_folder("totals", attempt))
+            state["totals"] = [*(state["totals"] or []), attempt]
+        if published is not None:
+            write_topic(published, path=f"{self.root}/topic/attempt={attempt}", columns=published.columns)
         written = time.monotonic()
         self.commits.add(state, query_id, int(batch_id), records=int(records), attempt=attempt)
         took = int((time.monotonic() - written) * 1000)
@@ -188,7 +217,13 @@ class TableStore:
             self.spark.read.parquet(*paths).sort("log_partition", "log_offset").write.parquet(self._new_folder("taken", attempt))
             taken = [*[n for n in taken if n["batches"] > 1], {"attempt": attempt, "ranges": ranges, "batches": len(single)}]
             replaced += paths
-        self.commits.add({"base": attempt, "changes": [], "taken": taken, "replaced": [p for p in replaced if p not in self._made]})
+        totals = last.get("totals") or []
+        if len(totals) > 1:
+            merged = self._newest_totals(totals).withColumn("version", F.lit(last["version"]).cast("bigint"))
+            merged.write.parquet(self._new_folder("totals", attempt))
+            replaced += [f"{self.root}/totals/{t}" for t in totals]
+            totals = [attempt]
+        self.commits.add({"base": attempt, "changes": [], "taken": taken, "totals": totals, "replaced": [p for p in replaced if p not in self._made]})
         for folder in self._made.intersection(replaced):
             self.commits.remove(folder)
             self._made.remove(folder)

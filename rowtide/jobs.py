@@ -443,29 +443,34 @@ def uncommitted_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.uncommitted_batches(log_records(spark, tables_dir), ledger(spark, tables_dir))
 
 
-def resume_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table after applying only the batches the ledger does not hold.
+APPLIED_BATCHES = "key bigint, counts struct<query_id: string, records: bigint, committed_at: timestamp>"
+
+
+def resume_after_stop_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The stored table after applying only the batches that no ledger holds.
 
     Batches in the ledger under any query id are skipped; the others, gaps
-    before the stop included, are applied in batch order. The new table, one
-    ledger row per applied batch under a new query id, and one metrics row per
-    applied batch are written under a new folder.
+    before the stop included, are applied in batch order. The changed rows and
+    a ledger row per applied batch under a new query id are committed at once,
+    and a metrics row per applied batch follows. A later run over the same
+    ``folder`` goes on from there; without one, the run has a new folder.
     """
-    work = new_work_dir(spark, "resume")
+    folder = folder or new_work_dir(spark, "resume")
     query_id = f"resume-{uuid.uuid4()}"
-    events = O.with_batch(log_events(spark, tables_dir))
-    committed = R.committed_batches(ledger(spark, tables_dir))
-    todo_events = events.join(committed, "batch_id", "left_anti")
-    todo = A.change_rows(D.valid_events(todo_events)).withColumn("batch_id", E.batch_of(F.col("log_ts")))
-    W.write_new_table(A.apply_changes(snapshot(spark, tables_dir), todo), f"{work}/table")
-    per_batch = todo_events.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
-    stamp = F.current_timestamp()
-    W.write_by_batch(per_batch.select(F.lit(query_id).alias("query_id"), "batch_id", stamp.alias("committed_at")),
-                     f"{work}/ledger", ["query_id"])
-    W.write_by_batch(per_batch.select(
-        F.lit(query_id).alias("query_id"), "batch_id", F.lit("SUCCESS").alias("status"), "records",
-        stamp.alias("logged_at")), f"{work}/metrics", ["query_id"])
-    return spark.read.parquet(f"{work}/table")
+    store = TableStore(spark, f"{folder}/store", snapshot(spark, tables_dir))
+    resumed = store.totals(APPLIED_BATCHES).select(F.col("key").alias("batch_id"))
+    committed = R.committed_batches(ledger(spark, tables_dir).select("batch_id").union(resumed))
+    todo = O.with_batch(log_events(spark, tables_dir)).join(committed, "batch_id", "left_anti")
+    per_batch = todo.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+    records = per_batch.agg(F.sum("records")).first()[0]
+    if records:
+        applied = F.struct(F.lit(query_id).alias("query_id"), "records", F.current_timestamp().alias("committed_at"))
+        totals = per_batch.select(F.col("batch_id").alias("key"), applied.alias("counts"))
+        store.apply_batch(query_id, 0, A.change_rows(D.valid_events(todo)), records, totals=totals)
+        new = store.totals(APPLIED_BATCHES).select(F.col("key").alias("batch_id"), "counts.*").where(F.col("query_id") == query_id)
+        W.write_by_batch(new.select("query_id", "batch_id", F.lit("SUCCESS").alias("status"), "records", F.col("committed_at").alias("logged_at")),
+                         f"{folder}/metrics", ["query_id"])
+    return store.current().select(*TARGET)
 
 
 # ---- landing files and publishing ---------------------------------------------

@@ -23,10 +23,15 @@ def java_string_hash(key: Column) -> Column:
         F.lit(0).cast("bigint"),
         lambda h, u: F.pmod(h * F.lit(31) + F.conv(u, 16, 10).cast("bigint"), F.lit(_TWO_32)),
     )
-    signed = F.when(folded >= _TWO_31, folded - F.lit(_TWO_32)).otherwise(folded)
+    signed = F.pmod(folded + F.lit(_TWO_31), F.lit(_TWO_32)) - F.lit(_TWO_31)  # names ``folded`` once, so it is computed once
     return F.when(key.isNotNull(), signed.cast("int"))
 
 
+def partition_of_hash(java_hash: Column, partitions: int) -> Column:
+    """Topic partition of a key with this hash: |hash| in 64-bit arithmetic, modulo ``partitions``."""
+    return (F.abs(java_hash.cast("bigint")) % F.lit(partitions)).cast("int")
+
+
 def partition_for(key: Column, partitions: int) -> Column:
-    """Topic partition of ``key``: |hash| in 64-bit arithmetic, modulo ``partitions``."""
-    return (F.abs(java_string_hash(key).cast("bigint")) % F.lit(partitions)).cast("int")
+    """Topic partition of ``key``."""
+    return partition_of_hash(java_string_hash(key), partitions)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide import spec
 from rowtide.functions import envelope as E
-from rowtide.functions.java_hash import java_string_hash, partition_for
+from rowtide.functions.java_hash import java_string_hash, partition_for, partition_of_hash
 from rowtide.plans.keyed_scan import keyed_scan, keyed_scan_in_order, sum_before
 
 def _one():
@@ -25,11 +25,24 @@ def route_by_key(keys: DataFrame, partitions: int = spec.TOPIC_PARTITIONS) -> Da
 
 
 def keyed_lines(lines: DataFrame, value: str = "line") -> DataFrame:
-    """Lines with ``record_key`` (the producer's key: after.userId, else before.userId) and ``reject_reason``."""
-    v = E.parse(F.col(value))
-    key = F.when(E.image(v, "after").isNotNull(), E.string_key(v, "after")).otherwise(E.string_key(v, "before"))
-    reason = F.when(v.isNull(), F.lit(spec.MALFORMED)).when(key.isNull(), F.lit(spec.NO_KEY))
-    return lines.withColumn("record_key", key).withColumn("reject_reason", reason)
+    """Lines with ``record_key`` (the producer's key: after.userId, else before.userId), ``key_hash``, ``event_ts`` and ``reject_reason``.
+
+    A filter on these columns repeats the work behind them. So scans take this
+    function as ``prepare`` and keep its result: each payload is then read once.
+    """
+    fields = E.with_envelope_fields(lines.select(*[F.col(c).alias(f"_in_{c}") for c in lines.columns]), f"_in_{value}")
+    kinds = fields.select("*", *[E.json_type(F.col("_v"), f"$.{which}.userId").alias(f"_kind_{which}") for which in ("after", "before")])
+    after, before = (F.when(F.col(f"_kind_{w}") == "STRING", F.col(f"_{w}.userId")) for w in ("after", "before"))
+    keyed = kinds.withColumn("_key", F.when(F.col("_after").isNotNull(), after).otherwise(before))
+    reason = F.when(F.col("_v").isNull(), F.lit(spec.MALFORMED)).when(F.col("_key").isNull(), F.lit(spec.NO_KEY))
+    return keyed.select(
+        *[F.col(f"_in_{c}").alias(c) for c in lines.columns if c != "record_key"],
+        F.col("_key").alias("record_key"), java_string_hash(F.col("_key")).alias("key_hash"), "event_ts", reason.alias("reject_reason"),
+    )
+
+
+def _keyed(lines: DataFrame, value: str = "line") -> DataFrame:
+    return lines if "key_hash" in lines.columns else keyed_lines(lines, value)
 
 
 def publish_records(lines: DataFrame, partitions: int = spec.TOPIC_PARTITIONS) -> DataFrame:
@@ -40,15 +53,15 @@ def publish_records(lines: DataFrame, partitions: int = spec.TOPIC_PARTITIONS) -
     offset is a running count per partition, chunked so that a hot partition
     is numbered by many tasks.
     """
-    keyed = keyed_lines(lines).where(F.col("reject_reason").isNull())
-    routed = keyed.withColumn("log_partition", partition_for(F.col("record_key"), partitions))
+    keyed = _keyed(lines).where(F.col("reject_reason").isNull())
+    routed = keyed.withColumn("log_partition", partition_of_hash(F.col("key_hash"), partitions))
     numbered = keyed_scan(
-        routed.select("file_path", "line_no", "arrival", "record_key", F.col("line").alias("value"), "log_partition"),
+        routed.select("file_path", "line_no", "arrival", "record_key", F.col("line").alias("value"), "log_partition", "event_ts"),
         ["log_partition"], ["arrival"], "arrival", [sum_before("log_offset", _one())],
     )
     return numbered.select(
         "file_path", "line_no", "record_key", "value", "log_partition",
-        F.col("log_offset").cast("bigint").alias("log_offset"), "arrival",
+        F.col("log_offset").cast("bigint").alias("log_offset"), "arrival", "event_ts",
     )
 
 
@@ -58,10 +71,10 @@ def repartition_records(records: DataFrame, partitions: int) -> tuple[DataFrame,
     ``records`` are numbered by arrival. All records of a key come to one
     partition and keep their order; a partition may be numbered by many tasks.
     """
-    keyed = keyed_lines(records, "value")
+    keyed = _keyed(records, "value")
     placed = keyed.where(F.col("reject_reason").isNull()).select(
         F.col("log_partition").alias("old_partition"), F.col("log_offset").alias("old_offset"), "arrival", "record_key", "value",
-        partition_for(F.col("record_key"), partitions).alias("log_partition"),
+        partition_of_hash(F.col("key_hash"), partitions).alias("log_partition"),
     )
     moved = keyed_scan(placed, ["log_partition"], ["arrival"], "arrival", [sum_before("log_offset", _one())])
     rejected = keyed.where(F.col("reject_reason").isNotNull())
@@ -73,7 +86,7 @@ def repartition_records(records: DataFrame, partitions: int) -> tuple[DataFrame,
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Kept lines that cannot be published, with the reason."""
-    return keyed_lines(lines).where(F.col("reject_reason").isNotNull()).select(
+    return _keyed(lines).where(F.col("reject_reason").isNotNull()).select(
         "file_path", "line_no", "line", "reject_reason"
     )
 
@@ -98,9 +111,7 @@ TIMED_COLUMNS = ("file_path", "line_no", "record_key", "value", "log_partition",
 
 def publish_in_time_order(published: DataFrame) -> DataFrame:
     """Published records with offsets in event-time order (nulls last, then arrival), and their place within their key."""
-    timed = published.withColumn("event_ts", E.event_ts(E.parse(F.col("value")))).withColumn(
-        "_late", F.col("event_ts").isNull().cast("int")
-    )
+    timed = published.withColumn("_late", F.col("event_ts").isNull().cast("int"))
     order = ["_late", "event_ts", "arrival"]
     ranked = keyed_scan_in_order(timed.drop("log_offset"), ["record_key"], order, [sum_before("_before", _one())])
     placed = keyed_scan_in_order(ranked, ["log_partition"], order, [sum_before("log_offset", _one())])

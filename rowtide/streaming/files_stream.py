@@ -37,12 +37,18 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files landing under ``folder`` as (file_path, text) rows, one per file."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, packed: bool = False) -> DataFrame:
+    """Files landing under ``folder`` as (file_path, text) rows, one per file.
+
+    With ``packed`` they land many at a time, in Parquet files with such rows: a
+    stream that lists, notes and opens every small file by itself spends its time on that.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder)
+    if packed:
+        return reader.schema("file_path string, text string").parquet(folder)
+    files = reader.option("wholetext", "true").text(folder)
     return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
 
 

@@ -53,10 +53,10 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 
 def lines_of(files: DataFrame, file_name=None, kept: list | None = None) -> DataFrame:
-    """Kept, cleaned lines of a batch of files, numbered in file-path then line order."""
+    """Kept, cleaned lines of a batch of files with their keys, numbered in file-path then line order."""
     if file_name is not None:
         files = files.withColumn("file_path", file_name(F.col("file_path")))
-    return scan_change_files(split_lines(files), kept=kept)
+    return scan_change_files(split_lines(files), prepare=P.keyed_lines, kept=kept)
 
 
 def file_events(files: DataFrame, file_name=None, kept: list | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rowtide.llm import embeddings, exact, near
+from rowtide.llm import components, embeddings, exact, near
 
 
 def groups(n, links):
@@ -45,6 +45,25 @@ def test_near_duplicates_equal_brute_force(spark, size, percent):
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, groups(len(sets), links)))}
 
 
+@pytest.mark.parametrize("at_once", [20, 10**6])
+def test_components_of_few_and_of_many_edges(spark, monkeypatch, at_once):
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", at_once)
+    links = [(k + 1, k) for k in range(60) if k % 20 != 19] + [(k, 100) for k in range(101, 140)] + [(7, 7), (200, 200)]
+    spark.sparkContext.setJobGroup(f"components-{at_once}", "")
+    found = components.components(spark.createDataFrame(links, "a long, b long").repartition(4)).collect()
+    root = groups(140, [link for link in links if link[0] < 140])
+    assert sorted((r.node, r.component) for r in found) == [(k, root[k]) for k in sorted({x for a, b in links if a != b for x in (a, b)})]
+    if at_once > len(links):  # each round leaves shuffle files of every task
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"components-{at_once}")) < 12
+
+
+def test_only_texts_to_compare_are_read_for_their_shingles(spark):
+    docs = spark.createDataFrame([(k, f"text number {k} of some") for k in range(300)], "doc_id long, text string")
+    docs = docs.selectExpr("doc_id", "text", "xxhash64(text) as text_id")
+    found = near.shown_shingles(docs, docs.where("doc_id % 100 = 0").select("doc_id", "text_id"), 4)
+    assert [len(r.shingles) for r in found.collect()] == [16] * 3
+
+
 def test_near_duplicates_with_shared_and_missing_ids(spark):
     def text(name, changed=None):
         return " ".join(f"{name}{k}" if k != changed else "changed" for k in range(80))

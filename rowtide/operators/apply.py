@@ -31,10 +31,10 @@ from rowtide.plans.keyed_scan import (
     DEFAULT_CHUNK_ROWS,
     DEFAULT_HOT_ROWS,
     find_hot_keys,
+    in_next_row,
     keyed_scan,
     keyed_scan_in_order,
     last_before,
-    next_after,
     sum_before,
 )
 from rowtide.plans.sequence import with_sequence
@@ -267,7 +267,7 @@ def effects_and_hot_keys(
     Added columns: ``started_live`` (key in the starting table),
     ``live_before``, ``took_effect``, ``live_after``. Starting-table rows enter
     the scan as marks ordered before all changes; ``keep_marks`` keeps them in
-    the output (op ``s``).
+    the output (op ``s``), with ``_mark_first``, by which they are sorted first.
     """
     order = list(order)
     marks = snapshot_marks(snapshot)
@@ -305,8 +305,8 @@ def effects_and_hot_keys(
         )
     )
     if not keep_marks:
-        out = out.where(F.col("_is_mark") == 0)
-    return out.drop("_started", "_mark_first"), hot
+        out = out.where(F.col("_is_mark") == 0).drop("_mark_first")
+    return out.drop("_started"), hot
 
 
 def second_pass(
@@ -319,9 +319,9 @@ def second_pass(
 ) -> DataFrame:
     """Another running scan over classified events (marks first), e.g. over effective events only.
 
-    ``hot_keys`` are those the first scan found, so the chunks stay the same.
+    ``hot_keys`` are those the first scan found, so the chunks stay the same. The
+    rows keep the order of the first scan and are not sorted again.
     """
-    scanned = scanned.withColumn("_mark_first", 1 - F.col("_is_mark"))
     out = keyed_scan(scanned, ["user_id"], ["_mark_first", *order], seq, values, chunk_rows=chunk_rows,
                      hot_keys=hot_keys, detect=False)
     return out.drop("_mark_first")
@@ -415,10 +415,10 @@ __all__ = [
     "apply_changes",
     "change_rows",
     "effects",
+    "in_next_row",
     "last_before",
     "merge_snapshot",
     "net_per_key",
-    "next_after",
     "second_pass",
     "sum_before",
     "target_rows",

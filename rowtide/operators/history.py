@@ -62,10 +62,10 @@ def row_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     opens = F.col("took_effect") & F.col("op").isin(spec.OP_CREATE, spec.OP_UPDATE)
     starts = F.col("took_effect") & F.col("op").isin(spec.OP_CREATE, A.SNAPSHOT_OP)
     scanned = A.second_pass(
-        eff, ["arrival"],
+        eff.where("took_effect"), ["arrival"],  # ignored events neither open nor close a version
         [
             A.sum_before("_opened_before", opens.cast("long")),
-            A.next_after("_closed_by", F.when(F.col("took_effect"), F.col("arrival"))),
+            A.in_next_row("_closed_by", F.col("arrival")),
             A.last_before("_created", F.when(starts, F.col("created_at"))),
         ],
         hot,

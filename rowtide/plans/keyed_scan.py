@@ -12,6 +12,7 @@ Supported running values (strictly before the current row unless noted):
 
 * ``last``  - last non-null value of a column before the row
 * ``next``  - first non-null value of a column after the row
+* ``lead``  - value in the next row, of a column that is never null; needs no second sort
 * ``max``   - maximum of a column before the row
 * ``sum``   - sum of a column before the row
 * ``total`` - sum of a column over all of the key's rows
@@ -46,6 +47,10 @@ def next_after(name: str, value: Column) -> Running:
     return Running(name, "next", value)
 
 
+def in_next_row(name: str, value: Column) -> Running:
+    return Running(name, "lead", value)
+
+
 def max_before(name: str, value: Column) -> Running:
     return Running(name, "max", value)
 
@@ -118,7 +123,9 @@ def keyed_scan_in_order(
     return _chunked_scan(numbered, keys, order, "_ks_seq", values, chunk_rows, hot).drop("_ks_seq")
 
 
-def _within(kind: str, col: Column, before, after, whole) -> Column:
+def _within(kind: str, col: Column, rows, before, after, whole) -> Column:
+    if kind == "lead":
+        return F.lead(col).over(rows)
     if kind == "last":
         return F.last(col, ignorenulls=True).over(before)
     if kind == "next":
@@ -140,7 +147,7 @@ def _plain_scan(df: DataFrame, keys, order, values) -> DataFrame:
     whole = Window.partitionBy(*keys)
     out = df
     for r in values:
-        out = out.withColumn(r.name, _within(r.kind, r.value, before, after, whole))
+        out = out.withColumn(r.name, _within(r.kind, r.value, w, before, after, whole))
     return out
 
 
@@ -167,7 +174,7 @@ def _chunked_scan(df: DataFrame, keys, order, seq, values, chunk_rows, hot_keys)
     whole = Window.partitionBy(*part)
     scanned = marked
     for i, r in enumerate(values):
-        scanned = scanned.withColumn(f"_ks_w{i}", _within(r.kind, F.col(f"_ks_in{i}"), before, after, whole))
+        scanned = scanned.withColumn(f"_ks_w{i}", _within(r.kind, F.col(f"_ks_in{i}"), w, before, after, whole))
 
     order_struct = [F.col(c) for c in order]
     summaries = []
@@ -175,7 +182,7 @@ def _chunked_scan(df: DataFrame, keys, order, seq, values, chunk_rows, hot_keys)
         col = F.col(f"_ks_in{i}")
         if r.kind == "last":
             s = F.max(F.when(col.isNotNull(), F.struct(*order_struct, col.alias("v")))).getField("v")
-        elif r.kind == "next":
+        elif r.kind in ("next", "lead"):
             s = F.min(F.when(col.isNotNull(), F.struct(*order_struct, col.alias("v")))).getField("v")
         elif r.kind == "max":
             s = F.max(col)
@@ -193,7 +200,7 @@ def _chunked_scan(df: DataFrame, keys, order, seq, values, chunk_rows, hot_keys)
         s = F.col(f"_ks_s{i}")
         if r.kind == "last":
             c = F.last(s, ignorenulls=True).over(c_before)
-        elif r.kind == "next":
+        elif r.kind in ("next", "lead"):
             c = F.last(s, ignorenulls=True).over(c_after)
         elif r.kind == "max":
             c = F.max(s).over(c_before)
@@ -208,7 +215,7 @@ def _chunked_scan(df: DataFrame, keys, order, seq, values, chunk_rows, hot_keys)
     out = joined
     for i, r in enumerate(values):
         w_col, c_col = F.col(f"_ks_w{i}"), F.col(f"_ks_c{i}")
-        if r.kind in ("last", "next"):
+        if r.kind in ("last", "next", "lead"):
             final = F.coalesce(w_col, c_col)
         elif r.kind == "max":
             final = F.greatest(w_col, c_col)

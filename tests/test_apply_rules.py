@@ -199,3 +199,11 @@ def test_insert_conflicts_are_reported_or_fail(spark):
     assert rows == {"a": ("one", True), "s0": ("old-s0", False)}
     with pytest.raises(A.ConflictError):
         A.apply_inserts(snap, ch, on_conflict="fail")
+
+
+def test_versions_are_sorted_once(spark):
+    changes = changes_of(spark, [envelope("c", "a", "A", t=1), envelope("u", "a", "A2", t=2)])
+    versions = H.row_versions(snapshot_df(spark, ["b"]), changes)
+    assert len(versions.collect()) == 3
+    plan = versions._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert sum("Sort [user_id" in line for line in plan.splitlines()) == 1

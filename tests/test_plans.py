@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from rowtide.functions.java_hash import java_string_hash, partition_for
-from rowtide.plans.keyed_scan import key_total, keyed_scan, last_before, max_before, next_after, sum_before
+from rowtide.plans.keyed_scan import in_next_row, key_total, keyed_scan, last_before, max_before, next_after, sum_before
 from rowtide.plans.sequence import with_sequence
 
 
@@ -70,6 +70,15 @@ def test_chunked_scan_matches_brute_force(spark):
         assert {r.seq: (r["last"], r["next"], r.mx, r.n_before, r.n) for r in got} == want
 
 
+def test_next_row_is_found_within_and_across_chunks(spark):
+    rows = [("hot" if seq % 5 else "cold", seq) for seq in range(1, 90)]
+    df = spark.createDataFrame(rows, "k string, seq long")
+    want = {seq: min((s for k, s in rows if k == key and s > seq), default=None) for key, seq in rows}
+    for hot_rows, chunk_rows in ((10**9, 10**9), (30, 7), (1, 3)):
+        got = keyed_scan(df, ["k"], ["seq"], "seq", [in_next_row("n", F.col("seq"))], hot_rows=hot_rows, chunk_rows=chunk_rows)
+        assert {r.seq: r.n for r in got.collect()} == want
+
+
 def test_unkeyed_scan_runs_over_the_whole_table(spark):
     rows = [(i, (i * 37) % 101) for i in range(1, 300)]
     df = spark.createDataFrame(rows, "seq long, v long")
